@@ -36,7 +36,11 @@ CARRIER_OTHER = "_ D00030004"
 # Tag for a row with no qualifying keyword ("no keyword").
 NO_KEYWORD = "K没有关键字"
 
-EMPTY_TAGS = F.array().cast("array<struct<tag:string,weight:bigint>>")
+
+
+def empty_tags() -> Column:
+    """An empty tag list."""
+    return F.array().cast("array<struct<tag:string,weight:bigint>>")
 
 
 def tag(text: Column, weight: int | Column = 1) -> Column:
@@ -52,7 +56,7 @@ def one_tag(text: Column) -> Column:
 
 def optional_tag(condition: Column, text: Column) -> Column:
     """A one-tag list when ``condition`` holds, else an empty list."""
-    return F.when(condition, one_tag(text)).otherwise(EMPTY_TAGS)
+    return F.when(condition, one_tag(text)).otherwise(empty_tags())
 
 
 def tag_ad_slot_type() -> Column:
@@ -103,7 +107,7 @@ def tag_keywords(compat: bool = False) -> Column:
         n = F.length(kw)
         short = n.between(3, 8)
         return (F.when(short & ~kw.contains("|"), one_tag(F.concat(F.lit("K"), kw)))
-                .when(short, EMPTY_TAGS)
+                .when(short, empty_tags())
                 .otherwise(one_tag(F.lit(NO_KEYWORD))))
     words = F.filter(F.split(kw, r"\|", -1), lambda w: F.length(w).between(3, 8))
     tags = F.transform(words, lambda w: tag(F.concat(F.lit("K"), w)))
@@ -119,12 +123,12 @@ def tag_region() -> Column:
 def tag_business_area(areas: Column | str = "areas") -> Column:
     """One tag per area name of the row's cell; none for unlocated rows."""
     a = F.col(areas) if isinstance(areas, str) else areas
-    return F.coalesce(F.transform(a, lambda x: tag(x)), EMPTY_TAGS)
+    return F.coalesce(F.transform(a, lambda x: tag(x)), empty_tags())
 
 
 def custom_rule(condition: Column, text: Column, weight: int | Column = 1) -> Column:
     """Build a rule giving one tag ``text`` of ``weight`` to rows where ``condition`` holds."""
-    return F.when(F.coalesce(condition, F.lit(False)), F.array(tag(text, weight))).otherwise(EMPTY_TAGS)
+    return F.when(F.coalesce(condition, F.lit(False)), F.array(tag(text, weight))).otherwise(empty_tags())
 
 
 def builtin_rules(compat: bool = False) -> list[Column]:
