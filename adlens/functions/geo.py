@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from adlens.functions.text import parse_double
 
@@ -28,22 +28,38 @@ def in_mainland(lon: Column, lat: Column) -> Column:
     return lon.between(LON_MIN, LON_MAX) & lat.between(LAT_MIN, LAT_MAX)
 
 
-def _spread15(v: Column) -> Column:
-    """Move bit i of a 15-bit value to bit 2i."""
-    out = F.lit(0).cast("long")
-    for i in range(15):
-        out = out.bitwiseOR(F.shiftleft(F.shiftright(v, i).bitwiseAND(1), 2 * i))
-    return out
+# Masks that spread the low 16 bits of a value to the even bit positions.
+_SPREAD_STEPS = [(8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)]
 
 
-def geohash6(lon: Column, lat: Column) -> Column:
-    """Standard 6-character geohash of a point (30 bits, longitude bit first)."""
-    x = F.floor((lon + 180.0) / 360.0 * 32768.0).cast("long")
-    y = F.floor((lat + 90.0) / 180.0 * 32768.0).cast("long")
-    bits = F.shiftleft(_spread15(x), 1).bitwiseOR(_spread15(y))
+def _spread(df: DataFrame, col: str) -> DataFrame:
+    """Replace ``col`` by its bits moved from position i to position 2i."""
+    for shift, mask in _SPREAD_STEPS:
+        c = F.col(col)
+        df = df.withColumn(col, c.bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask).cast("long")))
+    return df
+
+
+def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
+                 located: Column | None = None) -> DataFrame:
+    """Add the standard 6-character geohash of (``lon``, ``lat``) as column ``out``.
+
+    x = floor((lon + 180) / 360 * 2^15) and y = floor((lat + 90) / 180 * 2^15)
+    are interleaved (longitude bit first) and read as six base-32 digits.
+    The steps are separate columns, so Spark evaluates each once per row
+    rather than inlining the coordinate parsing into every bit.  With
+    ``located`` the cell is NULL where that condition is false.
+    """
+    step = (df.withColumn("_gx", F.floor((F.col(lon) + 180.0) / 360.0 * 32768.0).cast("long"))
+              .withColumn("_gy", F.floor((F.col(lat) + 90.0) / 180.0 * 32768.0).cast("long")))
+    step = _spread(_spread(step, "_gx"), "_gy")
+    step = step.withColumn("_gbits", F.shiftleft(F.col("_gx"), 1).bitwiseOR(F.col("_gy")))
     chars = [
         F.substring(F.lit(GEOHASH_ALPHABET),
-                    (F.shiftright(bits, 25 - 5 * k).bitwiseAND(31) + 1).cast("int"), 1)
+                    (F.shiftright(F.col("_gbits"), 25 - 5 * k).bitwiseAND(31) + 1).cast("int"), 1)
         for k in range(6)
     ]
-    return F.concat(*chars)
+    cell = F.concat(*chars)
+    if located is not None:
+        cell = F.when(located, cell)
+    return step.withColumn(out, cell).drop("_gx", "_gy", "_gbits")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adlens.functions.geo import coordinates, geohash6, in_mainland
+from adlens.functions.geo import coordinates, in_mainland, with_geohash
 from adlens.functions.text import is_not_blank
 from adlens.session import broadcast_if_small
 
@@ -25,18 +25,20 @@ def enrich_app_name(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     return joined.withColumn("app_name", name).drop("_dict_name")
 
 
-def geo_cell(transposed: bool = False) -> Column:
-    """The row's geohash cell, or NULL when the row is not located."""
+def with_geo_cell(rows: DataFrame, transposed: bool = False) -> DataFrame:
+    """Add ``geohash``: the row's cell, or NULL when the row is not located."""
     lon, lat = coordinates(transposed)
-    return F.when(in_mainland(lon, lat), geohash6(lon, lat))
+    step = rows.withColumn("_lon", lon).withColumn("_lat", lat)
+    located = in_mainland(F.col("_lon"), F.col("_lat"))
+    return with_geohash(step, "_lon", "_lat", located=located).drop("_lon", "_lat")
 
 
 def located_rows(log: DataFrame, transposed: bool = False) -> DataFrame:
-    """Rows inside the mainland box, with lon, lat and their geohash cell."""
+    """Rows inside the mainland box, with ``_lon``, ``_lat`` and their ``geohash`` cell."""
     lon, lat = coordinates(transposed)
-    return (log.withColumn("_lon", lon).withColumn("_lat", lat)
-            .filter(in_mainland(F.col("_lon"), F.col("_lat")))
-            .withColumn("geohash", geohash6(F.col("_lon"), F.col("_lat"))))
+    step = (log.withColumn("_lon", lon).withColumn("_lat", lat)
+            .filter(in_mainland(F.col("_lon"), F.col("_lat"))))
+    return with_geohash(step, "_lon", "_lat")
 
 
 def attach_areas(rows: DataFrame, cache: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adlens.operators.enrich import attach_areas, enrich_app_name, geo_cell
+from adlens.operators.enrich import attach_areas, enrich_app_name, with_geo_cell
 from adlens.operators.identity import resolve_identities
 from adlens.operators.profiles import person_profiles, profile_lists, render_profiles, user_profiles
 from adlens.operators.tags import apply_rules, builtin_rules
@@ -29,7 +29,7 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
     business-area cache, normally refreshed first.  ``extra_rules`` run after
     the ten built-in rules.
     """
-    rows = enrich_app_name(log, app_dict).withColumn("geohash", geo_cell())
+    rows = with_geo_cell(enrich_app_name(log, app_dict))
     rows = attach_areas(rows, cache)
     return apply_rules(rows, builtin_rules(compat) + list(extra_rules), keep)
 

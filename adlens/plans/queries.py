@@ -438,3 +438,51 @@ def person_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return pf.render_profiles(person_profile_job(spark, folder))
+
+
+# --- streaming ------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/updates", f"{base}/checkpoint"
+
+
+def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from adlens.streaming import jobs as st
+    out, ckpt = _stream_paths(spark, "stream-region")
+    st.run_updates(st.region_counts_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
+    return st.current_totals(spark, out, ["provincename", "cityname"])
+
+
+def stream_carrier_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    from adlens.streaming import jobs as st
+    out, ckpt = _stream_paths(spark, "stream-carrier")
+    st.run_updates(st.carrier_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
+    return st.with_ratios(st.current_totals(spark, out, ["carrier"]))
+
+
+def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    from adlens.streaming import jobs as st
+    out, ckpt = _stream_paths(spark, "stream-hourly")
+    st.run_updates(st.hourly_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
+    return st.with_ratios(st.current_totals(spark, out, ["hour"]))
+
+
+def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    from adlens.streaming import jobs as st
+    cache = _refreshed_cache(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream-profiles")
+    log = st.read_log_stream(spark, folder, "ad_log.parquet")
+    st.run_updates(st.user_profiles_stream(log, _app_dict(spark, folder), cache), out, ckpt)
+    return st.current_totals(spark, out, ["user_key", "tag"])
+
+
+# --- model ------------------------------------------------------------------
+
+def click_rate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out impressions scored by a click model trained on the rest."""
+    from adlens.ml import click_rate as cr
+    log = _log(spark, folder)
+    imps = enrich_app_name(cr.impressions_with_labels(log), _app_dict(spark, folder))
+    features = cr.feature_rows(imps, table(spark, folder, "profile_store"))
+    return cr.train_and_score(features)
