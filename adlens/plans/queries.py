@@ -22,7 +22,7 @@ from adlens.operators import tags as tg
 from adlens.operators.enrich import attach_areas, enrich_app_name, enrich_business_area, located_rows
 from adlens.operators.geo_cache import refresh_and_store, unresolved_cells as unresolved
 from adlens.plans import jobs
-from adlens.session import scratch_path, table
+from adlens.session import scratch_path, spread_thin_input, table
 from adlens.sinks import reports as sinks
 from adlens.sources import app_dict as dct
 from adlens.sources import geo as geo_src
@@ -37,7 +37,7 @@ FIRST_DAYS = ("2026-03-01", "2026-03-02", "2026-03-03")
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "ad_log")
+    return spread_thin_input(table(spark, folder, "ad_log"))
 
 
 def _app_dict(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def _row_tags(spark: SparkSession, folder: str, rule) -> DataFrame:
 
 def parse_ad_log(spark: SparkSession, folder: str) -> DataFrame:
     """Typed log rows from the raw collector lines."""
-    return log_src.parse_ad_log(table(spark, folder, "ad_log_lines"))
+    return log_src.parse_ad_log(spread_thin_input(table(spark, folder, "ad_log_lines")))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
