@@ -18,8 +18,8 @@ from adlens.functions.ids import _prefixed, primary_user_id
 from adlens.functions.text import parse_double, request_day
 from adlens.schema import ID_COLUMNS
 
-# Relative standard deviation asked of HyperLogLog++ distinct-count sketches.
-SKETCH_RSD = 0.01
+# log2 of the HLL sketch size: relative error about 1.04 / sqrt(2^16) = 0.4%.
+SKETCH_LG_K = 16
 
 
 def region_counts(log: DataFrame) -> DataFrame:
@@ -60,11 +60,16 @@ def app_daily_users(log: DataFrame) -> DataFrame:
 
 
 def approx_distinct(rows: DataFrame, group: Sequence[str], key: str,
-                    rows_name: str, est_name: str, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct ``key`` per group, in one aggregate."""
+                    rows_name: str, est_name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact rows and an HLL-sketch estimate of distinct non-NULL ``key`` per group.
+
+    One aggregate with fixed-size, mergeable sketch buffers: a hot group costs
+    no more memory than any other.  Small groups stay in the sketch's exact
+    list mode, so their estimates are exact.
+    """
     return rows.groupBy(*group).agg(
         F.count("*").alias(rows_name),
-        F.approx_count_distinct(key, rsd).cast("double").alias(est_name))
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias(est_name))
 
 
 def approx_region_devices(log: DataFrame) -> DataFrame:
