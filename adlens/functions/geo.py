@@ -59,7 +59,10 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
                     (F.shiftright(F.col("_gbits"), 25 - 5 * k).bitwiseAND(31) + 1).cast("int"), 1)
         for k in range(6)
     ]
-    cell = F.concat(*chars)
+    # Every digit is defined for any finite point; coalesce states that the cell
+    # is never NULL, so the optimizer drops null checks it would otherwise infer
+    # for joins on the cell and inline into the scan's filter.
+    cell = F.coalesce(F.concat(*chars), F.lit(""))
     if located is not None:
         cell = F.when(located, cell)
     return step.withColumn(out, cell).drop("_gx", "_gy", "_gbits")

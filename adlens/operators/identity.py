@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from adlens.functions.ids import all_user_ids
 from adlens.session import shared_dir
 
-MAX_ROUNDS = 64
+MAX_ROUNDS = 200
 
 
 def row_ids(log: DataFrame, deny: Sequence[str] = ()) -> Column:
@@ -65,22 +65,30 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge points to a root and every node has one root."""
-    hubs = e.select(F.col("hi").alias("lo")).distinct()
-    chained = e.join(hubs, "lo", "left_semi").limit(1).count()
-    if chained:
-        return False
-    return e.groupBy("hi").count().filter(F.col("count") > 1).limit(1).count() == 0
+    """True when every edge points to a root and every node has one root.
+
+    One aggregate over the nodes' roles: a node that is the larger end of two
+    edges, or both a larger and a smaller end, means the rounds must go on.
+    """
+    roles = e.select(F.col("hi").alias("n"), F.lit(1).alias("h"), F.lit(0).alias("l")).unionByName(
+        e.select(F.col("lo").alias("n"), F.lit(0).alias("h"), F.lit(1).alias("l")))
+    per_node = roles.groupBy("n").agg(F.sum("h").alias("h"), F.sum("l").alias("l"))
+    unsettled = per_node.filter((F.col("h") > 1) | ((F.col("h") > 0) & (F.col("l") > 0)))
+    return unsettled.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) for every node of the undirected edge list, label = smallest node."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    nodes = edges.select(F.col(a).alias("node")).unionByName(
-        edges.select(F.col(b).alias("node"))).distinct()
-    e = _canonical(edges, a, b).checkpoint()
+    """(node, label) for every node of the undirected edge list, label = smallest node.
+
+    The input edges, every round's edges and the result are checkpointed, so
+    the source is read once and the result can be used many times.
+    """
+    shared_dir(edges.sparkSession)
+    raw = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).checkpoint()
+    nodes = raw.select(F.col("a").alias("node")).unionByName(
+        raw.select(F.col("b").alias("node"))).distinct()
+    e = _canonical(raw, "a", "b").checkpoint()
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
@@ -88,8 +96,8 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = e.select(F.col("hi").alias("node"), F.col("lo").alias("label"))
-    return (nodes.join(roots, "node", "left")
-            .select("node", F.coalesce("label", "node").alias("label")))
+    labels = nodes.join(roots, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    return labels.checkpoint()
 
 
 def resolve_identities(log: DataFrame, deny: Sequence[str] = ()) -> DataFrame:
