@@ -61,6 +61,16 @@ def upsert_day(spark: SparkSession, store_path: str, new_profiles: DataFrame,
     return read_profile_store(spark, store_path)
 
 
+def carrier_funnel_report(spark: SparkSession, log: DataFrame, out_path: str) -> DataFrame:
+    """Carrier funnel stored as Parquet under ``out_path/report`` and as text lines
+    under ``out_path/lines``; returns the stored report."""
+    from adlens.operators.funnel import carrier_funnel, funnel_text_lines
+    carrier_funnel(log).write.mode("errorifexists").parquet(f"{out_path}/report")
+    report = spark.read.parquet(f"{out_path}/report")
+    write_text_lines(funnel_text_lines(report, "carrier"), f"{out_path}/lines")
+    return report
+
+
 def person_profile_job(spark: SparkSession, log: DataFrame, app_dict: DataFrame,
                        cache: DataFrame, out_path: str) -> DataFrame:
     """Tag rows, resolve ids into persons and merge weights per person.

@@ -84,11 +84,7 @@ def log_sql_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Carrier funnel, stored once and also written as headerless text lines."""
-    out = scratch_path(spark, "carrier-funnel")
-    fn.carrier_funnel(_log(spark, folder)).write.parquet(f"{out}/report")
-    report = spark.read.parquet(f"{out}/report")
-    sinks.write_text_lines(fn.funnel_text_lines(report, "carrier"), f"{out}/lines")
-    return report
+    return jobs.carrier_funnel_report(spark, _log(spark, folder), scratch_path(spark, "carrier-funnel"))
 
 
 def carrier_funnel_compat(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,3 +91,42 @@ def test_stream_restart_does_not_double_count(spark):
     run()
     got = {r.provincename: r.counts for r in st.current_totals(spark, out, ["provincename", "cityname"]).collect()}
     assert got == {"p0": 10, "p1": 10, "p2": 10}
+
+
+def test_carrier_report_lines(spark):
+    log = log_rows(spark, {"ispname": "移动", "requestmode": 2, "iseffective": 1},
+                   {"ispname": "移动", "requestmode": 3, "iseffective": 1},
+                   {"ispname": "移动", "iseffective": 1, "isbilling": 1, "isbid": 1, "iswin": 1,
+                    "winprice": 1500.0, "adpayment": 500.0},
+                   {"ispname": None, "requestmode": 1, "processnode": 3})
+    out = fresh("carrier")
+    report = jobs.carrier_funnel_report(spark, log, out)
+    assert report.count() == 2
+    lines = sorted(r.value for r in spark.read.text(f"{out}/lines").collect())
+    assert lines == ["其他,1.0,1.0,1.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,,",
+                     "移动,0.0,0.0,0.0,1.0,1.0,1.0,1.0,0.0,1.5,0.5,1.0,1.0"]
+
+
+def test_person_job_prints_one_line_per_person(spark):
+    log = log_rows(spark, {"imei": "a", "mac": "b", "adspacetype": 3}, {"mac": "b", "adspacetype": 3}, {"idfa": "z"})
+    app_dict = spark.createDataFrame([], "appid string, appname string")
+    cache = spark.createDataFrame([], "geohash string, areas array<string>")
+    out = fresh("persons")
+    profiles = jobs.person_profile_job(spark, log, app_dict, cache, out)
+    lines = {r.value.split(" ", 1)[0]: r.value.split(" ", 1)[1] for r in spark.read.text(f"{out}/rendered").collect()}
+    assert set(lines) == {"IMa", "IDz"}
+    assert "(LC03,2)" in lines["IMa"] and "(IMa,0),(K没有关键字,2),(LC03,2)" in lines["IMa"]
+    weights = {(r.person_id, r.tag): r.weight for r in profiles.collect()}
+    assert weights[("IMa", "MCb")] == 0 and weights[("IMa", "CN0")] == 2
+
+
+def test_region_report_rerun_appends(spark):
+    from adlens.operators.reports import region_counts
+    from adlens.sinks.reports import append_report_table
+    log = log_rows(spark, {"provincename": "P", "cityname": "C"}, {"provincename": "P", "cityname": "C"})
+    path = fresh("region_table")
+    name = "region_report_test_" + os.path.basename(os.path.dirname(path)).replace("-", "_")
+    append_report_table(region_counts(log), name, path)
+    assert [tuple(r) for r in spark.table(name).collect()] == [("P", "C", 2)]
+    append_report_table(region_counts(log), name, path)
+    assert spark.table(name).count() == 2
