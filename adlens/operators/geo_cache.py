@@ -17,9 +17,9 @@ from adlens.operators.enrich import located_rows
 from adlens.sources.geo import parse_geo_responses, split_cached_areas
 
 
-def log_cells(log: DataFrame) -> DataFrame:
+def log_cells(log: DataFrame, transposed: bool = False) -> DataFrame:
     """Distinct cells of located log rows with their row counts."""
-    return located_rows(log).groupBy("geohash").agg(F.count("*").alias("rows"))
+    return located_rows(log, transposed).groupBy("geohash").agg(F.count("*").alias("rows"))
 
 
 def best_replies(replies: DataFrame) -> DataFrame:
@@ -29,19 +29,20 @@ def best_replies(replies: DataFrame) -> DataFrame:
     return parsed.groupBy("geohash").agg(pick.alias("_p")).select("geohash", "_p.areas")
 
 
-def refresh_business_areas(log: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
+def refresh_business_areas(log: DataFrame, cache: DataFrame, replies: DataFrame,
+                           transposed: bool = False) -> DataFrame:
     """The cache after one refresh; ``cache`` has ``areas`` as a list."""
-    missing = log_cells(log).select("geohash").join(cache.select("geohash"), "geohash", "left_anti")
+    missing = log_cells(log, transposed).select("geohash").join(cache.select("geohash"), "geohash", "left_anti")
     added = missing.join(best_replies(replies), "geohash", "inner")
     return cache.select("geohash", "areas").unionByName(added)
 
 
 def refresh_and_store(spark: SparkSession, log: DataFrame, geo_areas: DataFrame,
-                      replies: DataFrame, path: str) -> DataFrame:
+                      replies: DataFrame, path: str, transposed: bool = False) -> DataFrame:
     """Refresh the cache read from the raw ``geo_areas`` table, store it at ``path``
     and return the stored copy, so later steps read the result rather than
     recompute it."""
-    refreshed = refresh_business_areas(log, split_cached_areas(geo_areas), replies)
+    refreshed = refresh_business_areas(log, split_cached_areas(geo_areas), replies, transposed)
     refreshed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

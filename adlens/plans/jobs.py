@@ -27,9 +27,11 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
 
     ``app_dict`` is (appid, appname); ``cache`` is (geohash, areas list), the
     business-area cache, normally refreshed first.  ``extra_rules`` run after
-    the ten built-in rules.
+    the ten built-in rules.  ``compat=True`` tags as older jobs did: only blank
+    slot names get ``LN``, the keyword length test applies to the whole field,
+    and longitude is read from ``lat`` (and latitude from ``long``).
     """
-    rows = with_geo_cell(enrich_app_name(log, app_dict))
+    rows = with_geo_cell(enrich_app_name(log, app_dict), transposed=compat)
     rows = attach_areas(rows, cache)
     return apply_rules(rows, builtin_rules(compat) + list(extra_rules), keep)
 

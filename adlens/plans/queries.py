@@ -44,9 +44,10 @@ def _app_dict(spark: SparkSession, folder: str) -> DataFrame:
     return dct.load_app_dict(table(spark, folder, "app_dict_lines"))
 
 
-def _refreshed_cache(spark: SparkSession, folder: str) -> DataFrame:
+def _refreshed_cache(spark: SparkSession, folder: str, transposed: bool = False) -> DataFrame:
     return refresh_and_store(spark, _log(spark, folder), table(spark, folder, "geo_areas"),
-                             table(spark, folder, "geo_responses"), scratch_path(spark, "geo-cache"))
+                             table(spark, folder, "geo_responses"), scratch_path(spark, "geo-cache"),
+                             transposed)
 
 
 def _tagged(spark: SparkSession, folder: str, keep=("sessionid",)) -> DataFrame:
@@ -319,6 +320,12 @@ def tag_events(spark: SparkSession, folder: str) -> DataFrame:
     return _tagged(spark, folder)
 
 
+def tag_events_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags as older jobs wrote them, for comparison with old profiles."""
+    return jobs.tag_events(_log(spark, folder), _app_dict(spark, folder),
+                           _refreshed_cache(spark, folder, transposed=True), compat=True)
+
+
 def tag_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and distinct user keys per tag."""
     hits = tg.explode_tags(_tagged(spark, folder), keep=("user_key",))

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # Dimension tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# At about 100 bytes a row this keeps a broadcast near 20 MB.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -121,3 +121,16 @@ def test_custom_rule_runs_beside_builtins(spark):
     rows = tag_events(df, app_dict, cache, extra_rules=[rule]).orderBy("sessionid").collect()
     assert rows[0]["tags"][-1]["tag"] == "PM2" and rows[0]["tags"][-1]["weight"] == 5
     assert all(t["tag"] != "PM2" for t in rows[1]["tags"])
+
+
+def test_compat_tags_transpose_coordinates(spark):
+    # Point stored with latitude in `long` and longitude in `lat`, as old logs had it.
+    df = log_rows(spark, {"imei": "1", "long": "39.991957", "lat": "116.310003", "keywords": "tv|abc",
+                          "adspacetypename": ""})
+    app_dict = spark.createDataFrame([], "appid string, appname string")
+    cache = spark.createDataFrame([("wx4ew8", ["Zone"])], "geohash string, areas array<string>")
+    default = [t["tag"] for t in tag_events(df, app_dict, cache).first()["tags"]]
+    compat = [t["tag"] for t in tag_events(df, app_dict, cache, compat=True).first()["tags"]]
+    assert "Zone" not in default and "Zone" in compat
+    assert "Kabc" in default and "Kabc" not in compat
+    assert "LN" in compat and "LN" not in default
