@@ -32,12 +32,8 @@ def in_mainland(lon: Column, lat: Column) -> Column:
 _SPREAD_STEPS = [(8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)]
 
 
-def _spread(df: DataFrame, col: str) -> DataFrame:
-    """Replace ``col`` by its bits moved from position i to position 2i."""
-    for shift, mask in _SPREAD_STEPS:
-        c = F.col(col)
-        df = df.withColumn(col, c.bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask).cast("long")))
-    return df
+def _spread_step(c: Column, shift: int, mask: int) -> Column:
+    return c.bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask).cast("long"))
 
 
 def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
@@ -50,9 +46,15 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
     rather than inlining the coordinate parsing into every bit.  With
     ``located`` the cell is NULL where that condition is false.
     """
-    step = (df.withColumn("_gx", F.floor((F.col(lon) + 180.0) / 360.0 * 32768.0).cast("long"))
-              .withColumn("_gy", F.floor((F.col(lat) + 90.0) / 180.0 * 32768.0).cast("long")))
-    step = _spread(_spread(step, "_gx"), "_gy")
+    step = df.withColumns({
+        "_gx": F.floor((F.col(lon) + 180.0) / 360.0 * 32768.0).cast("long"),
+        "_gy": F.floor((F.col(lat) + 90.0) / 180.0 * 32768.0).cast("long"),
+    })
+    for shift, mask in _SPREAD_STEPS:
+        step = step.withColumns({
+            "_gx": _spread_step(F.col("_gx"), shift, mask),
+            "_gy": _spread_step(F.col("_gy"), shift, mask),
+        })
     step = step.withColumn("_gbits", F.shiftleft(F.col("_gx"), 1).bitwiseOR(F.col("_gy")))
     chars = [
         F.substring(F.lit(GEOHASH_ALPHABET),

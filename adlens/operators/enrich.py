@@ -7,7 +7,7 @@ row-count check; past the bound Spark shuffles both sides instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from adlens.functions.geo import coordinates, in_mainland, with_geohash
 from adlens.functions.text import is_not_blank
@@ -28,7 +28,7 @@ def enrich_app_name(log: DataFrame, app_dict: DataFrame) -> DataFrame:
 def with_geo_cell(rows: DataFrame, transposed: bool = False) -> DataFrame:
     """Add ``geohash``: the row's cell, or NULL when the row is not located."""
     lon, lat = coordinates(transposed)
-    step = rows.withColumn("_lon", lon).withColumn("_lat", lat)
+    step = rows.withColumns({"_lon": lon, "_lat": lat})
     located = in_mainland(F.col("_lon"), F.col("_lat"))
     return with_geohash(step, "_lon", "_lat", located=located).drop("_lon", "_lat")
 
@@ -36,7 +36,7 @@ def with_geo_cell(rows: DataFrame, transposed: bool = False) -> DataFrame:
 def located_rows(log: DataFrame, transposed: bool = False) -> DataFrame:
     """Rows inside the mainland box, with ``_lon``, ``_lat`` and their ``geohash`` cell."""
     lon, lat = coordinates(transposed)
-    step = (log.withColumn("_lon", lon).withColumn("_lat", lat)
+    step = (log.withColumns({"_lon": lon, "_lat": lat})
             .filter(in_mainland(F.col("_lon"), F.col("_lat"))))
     return with_geohash(step, "_lon", "_lat")
 

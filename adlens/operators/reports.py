@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from adlens.functions.geo import LAT_MAX, LAT_MIN, LON_MAX, LON_MIN, in_mainland
+from adlens.functions.geo import in_mainland
 from adlens.functions.ids import _prefixed, primary_user_id
 from adlens.functions.text import parse_double, request_day
 from adlens.schema import ID_COLUMNS

@@ -27,7 +27,7 @@ from adlens.sinks import reports as sinks
 from adlens.sources import app_dict as dct
 from adlens.sources import geo as geo_src
 from adlens.sources import log as log_src
-from adlens.sources.profile_store import create_profile_store, read_profile_store
+from adlens.sources.profile_store import create_profile_store
 
 # Placeholder ids shared by many devices, removed before identity resolution.
 DEFAULT_DENY_LIST = ["IM000000000000000", "MC02:00:00:00:00:00"]
