@@ -74,6 +74,26 @@ def funnel_aggregates(compat: bool = False) -> list[Column]:
     ]
 
 
+def request_metrics(log: DataFrame, *dims: Column | str) -> DataFrame:
+    """Raw, valid and ad requests per group."""
+    return funnel(log, *dims).select(*dims_names(log, dims), "raw_requests", "valid_requests", "ad_requests")
+
+
+def engagement_metrics(log: DataFrame, *dims: Column | str) -> DataFrame:
+    """Impressions and clicks per group."""
+    return funnel(log, *dims).select(*dims_names(log, dims), "impressions", "clicks")
+
+
+def auction_metrics(log: DataFrame, *dims: Column | str, compat: bool = False) -> DataFrame:
+    """Bids, wins, spend and cost per group."""
+    return funnel(log, *dims, compat=compat).select(*dims_names(log, dims), "bids", "wins", "spend", "cost")
+
+
+def dims_names(log: DataFrame, dims) -> list[str]:
+    """Output names of grouping expressions."""
+    return [d if isinstance(d, str) else log.select(d).columns[0] for d in dims]
+
+
 def ratio(numerator: Column, denominator: Column, compat: bool = False) -> Column:
     """numerator / denominator as double; NULL on 0, or IEEE results with ``compat``."""
     n, d = numerator.cast("double"), denominator.cast("double")

@@ -119,6 +119,19 @@ def extend_identity_map(stored: DataFrame, new_rows: DataFrame,
     return cc.select(F.col("node").alias("device_id"), F.col("label").alias("person_id"))
 
 
+def identity_vertices(tagged_ids: DataFrame) -> DataFrame:
+    """Vertex attributes: per row's first id, its summed tags and each id of its rows at weight 0.
+
+    ``tagged_ids`` holds a row's ``ids`` list and ``tags``; rows without ids
+    are left out.  A row's tags count once, even when its first id repeats.
+    """
+    rows = tagged_ids.filter(F.size("ids") > 0).select(F.get("ids", 0).alias("device_id"), "ids", "tags")
+    tags = rows.select("device_id", F.inline("tags"))
+    ids = rows.select("device_id", F.explode(F.array_distinct("ids")).alias("tag"),
+                      F.lit(0).cast("long").alias("weight"))
+    return tags.unionByName(ids).groupBy("device_id", "tag").agg(F.sum("weight").alias("weight"))
+
+
 def component_sizes(identity_map: DataFrame) -> DataFrame:
     """How many persons have each number of ids."""
     sizes = identity_map.groupBy("person_id").agg(F.count("*").alias("ids_per_person"))

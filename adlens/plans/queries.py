@@ -22,6 +22,7 @@ from adlens.operators import tags as tg
 from adlens.operators.enrich import attach_areas, enrich_app_name, enrich_business_area, located_rows
 from adlens.operators.geo_cache import refresh_and_store, unresolved_cells as unresolved
 from adlens.plans import jobs
+from adlens.schema import ID_COLUMNS
 from adlens.session import scratch_path, spread_thin_input, table
 from adlens.sinks import reports as sinks
 from adlens.sources import app_dict as dct
@@ -92,6 +93,18 @@ def carrier_funnel_compat(spark: SparkSession, folder: str) -> DataFrame:
     return fn.carrier_funnel(_log(spark, folder), compat=True)
 
 
+def request_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return fn.request_metrics(_log(spark, folder), carrier_of("ispname").alias("carrier"))
+
+
+def engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return fn.engagement_metrics(_log(spark, folder), carrier_of("ispname").alias("carrier"))
+
+
+def auction_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return fn.auction_metrics(_log(spark, folder), carrier_of("ispname").alias("carrier"))
+
+
 def region_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return fn.funnel(_log(spark, folder), "provincename", "cityname")
 
@@ -415,6 +428,15 @@ def incremental_identity_resolution(spark: SparkSession, folder: str) -> DataFra
     return spark.read.parquet(f"{path}/extended")
 
 
+def identity_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first id of a row: its rows' summed tags and the ids seen with it at weight 0."""
+    log = _log(spark, folder)
+    tagged = jobs.tag_events(log, _app_dict(spark, folder), _refreshed_cache(spark, folder),
+                             keep=("sessionid",) + tuple(c for c, _ in ID_COLUMNS))
+    with_ids = tagged.select(all_ids_column().alias("ids"), "tags")
+    return idn.identity_vertices(with_ids)
+
+
 def identity_component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return idn.component_sizes(idn.resolve_identities(_log(spark, folder)))
 
@@ -439,6 +461,11 @@ def person_profile_job(spark: SparkSession, folder: str) -> DataFrame:
                                    _refreshed_cache(spark, folder), scratch_path(spark, "person-profiles"))
 
 
+def render_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user key with its tag list as one printable line."""
+    return pf.render_profiles(pf.user_profiles(_tagged(spark, folder)), "user_key")
+
+
 def render_person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return pf.render_profiles(person_profile_job(spark, folder))
 

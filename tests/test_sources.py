@@ -77,3 +77,18 @@ def test_geo_replies(spark):
     df = spark.createDataFrame([("c", b, None) for b in bodies], "geohash string, body string, fetched_at timestamp")
     got = [r.areas for r in parse_geo_responses(df).collect()]
     assert got == [["A", "B"], ["A"], [], [], [], [], ["A,B", " C"], [], [], [], []]
+
+
+def test_typed_log_round_trip(spark, tmp_path):
+    from adlens.schema import LOG_SCHEMA
+    from adlens.sources.log import scan_ad_log, write_ad_log
+    from tests.rows import log_rows
+    df = log_rows(spark, {"imei": "a", "adprice": 1.5, "requestmode": 2}, {"title": "x,y", "keywords": None})
+    path = str(tmp_path / "typed")
+    write_ad_log(df, path)
+    back = scan_ad_log(spark, path)
+    assert back.schema == LOG_SCHEMA
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    import pytest
+    with pytest.raises(Exception):
+        write_ad_log(df, path)
