@@ -419,11 +419,14 @@ def resolve_identities_with_denylist(spark: SparkSession, folder: str,
 def incremental_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve the first days, store the map, then extend it with the remaining rows."""
     log = _log(spark, folder)
-    first = F.coalesce(F.substring("requestdate", 1, 10).isin(*FIRST_DAYS), F.lit(False))
+    first = None
+    for day in FIRST_DAYS:
+        starts = F.col("requestdate").startswith(day)
+        first = starts if first is None else first | starts
     path = scratch_path(spark, "identity-map")
     idn.resolve_identities(log.filter(first)).write.parquet(f"{path}/initial")
     stored = spark.read.parquet(f"{path}/initial")
-    extended = idn.extend_identity_map(stored, log.filter(~first))
+    extended = idn.extend_identity_map(stored, log.filter(~F.coalesce(first, F.lit(False))))
     extended.write.parquet(f"{path}/extended")
     return spark.read.parquet(f"{path}/extended")
 
