@@ -53,7 +53,9 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("mv"))
     out = both.filter(F.col("v") > F.col("u")).join(low, "u")
-    return out.select(F.col("v").alias("hi"), F.least("u", "mv").alias("lo")).distinct()
+    # Duplicates are left in: small-star's minimum ignores them and its own
+    # de-duplication removes them, which saves one shuffle per round.
+    return out.select(F.col("v").alias("hi"), F.least("u", "mv").alias("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
     raw = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).checkpoint()
     nodes = raw.select(F.col("a").alias("node")).unionByName(
         raw.select(F.col("b").alias("node"))).distinct()
-    e = _canonical(raw, "a", "b").checkpoint()
+    e = _canonical(raw, "a", "b")
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
