@@ -90,64 +90,79 @@ def carrier_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carrier_funnel_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier funnel with the older report's auction rules and unguarded ratios."""
     return fn.carrier_funnel(_log(spark, folder), compat=True)
 
 
 def request_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, valid and ad requests per carrier."""
     return fn.request_metrics(_log(spark, folder), carrier_of("ispname").alias("carrier"))
 
 
 def engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions and clicks per carrier."""
     return fn.engagement_metrics(_log(spark, folder), carrier_of("ispname").alias("carrier"))
 
 
 def auction_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Bids, wins, spend and cost per carrier."""
     return fn.auction_metrics(_log(spark, folder), carrier_of("ispname").alias("carrier"))
 
 
 def region_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per province and city."""
     return fn.funnel(_log(spark, folder), "provincename", "cityname")
 
 
 def network_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per logged network type, compared exactly."""
     return fn.funnel(_log(spark, folder), "networkmannername")
 
 
 def device_os_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per device operating system."""
     return fn.funnel(_log(spark, folder), device_os("client").alias("os"))
 
 
 def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per ad platform provider."""
     return fn.funnel(_log(spark, folder), num("adplatformproviderid").cast("int").alias("adplatformproviderid"))
 
 
 def ad_slot_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per ad-slot type."""
     return fn.funnel(_log(spark, folder), num("adspacetype").cast("int").alias("adspacetype"))
 
 
 def app_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per app name, resolved through the dictionary."""
     rows = enrich_app_name(_log(spark, folder), _app_dict(spark, folder))
     return fn.funnel(rows, "app_name")
 
 
 def hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per hour of valid request time; late rows count in their own hour."""
     rows = _log(spark, folder).withColumn("hour", request_hour()).filter(F.col("hour").isNotNull())
     return fn.funnel(rows, "hour")
 
 
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, impressions, clicks, wins and rows per session id."""
     return fn.session_funnel(_log(spark, folder))
 
 
 def spend_by_advertiser(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, clicks, wins, spend and cost per advertiser."""
     return fn.spend_by_advertiser(_log(spark, folder))
 
 
 def approx_winprice_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile winning price per carrier."""
     return fn.winprice_quantiles(_log(spark, folder))
 
 
 def top_apps_by_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty apps with the most impressions."""
     rows = enrich_app_name(_log(spark, folder), _app_dict(spark, folder)).filter(fn.is_impression())
     counts = rows.groupBy("app_name").agg(F.count("*").alias("impressions"))
     return rp.top_k(counts, 20, "impressions", "app_name").select("rank", "app_name", "impressions")
@@ -172,78 +187,95 @@ def region_report_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_device_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct devices per province and city."""
     return rp.region_device_counts(_log(spark, folder))
 
 
 def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct devices per valid request day."""
     return rp.daily_active_devices(_log(spark, folder))
 
 
 def app_daily_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct users per day and appid."""
     return rp.app_daily_users(_log(spark, folder))
 
 
 def approx_region_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows and sketch-estimated distinct devices per province and city."""
     return rp.approx_region_devices(_log(spark, folder))
 
 
 def approx_app_daily_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows and sketch-estimated distinct users per day and appid."""
     return rp.approx_app_daily_users(_log(spark, folder))
 
 
 def coordinate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per coordinate status: valid, transposed, out of range, unparsable."""
     return rp.coordinate_quality(_log(spark, folder))
 
 
 # --- row-level projections ------------------------------------------------
 
 def normalize_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's carrier name mapped to one of three carriers or other."""
     return _log(spark, folder).select("sessionid", "ispname", carrier_of("ispname").alias("carrier"))
 
 
 def primary_user_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's user key: its first non-blank device id, prefixed."""
     return _log(spark, folder).select("sessionid", primary_column().alias("user_key"))
 
 
 def all_user_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's prefixed device ids in priority order."""
     return _log(spark, folder).select("sessionid", all_ids_column().alias("ids"))
 
 
 def filter_valid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows inside the mainland box with their coordinates."""
     lon, lat = coordinates()
     return (_log(spark, folder).select("sessionid", lon.alias("lon"), lat.alias("lat"))
             .filter(in_mainland(F.col("lon"), F.col("lat"))))
 
 
 def assign_geo_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Located rows with their 6-character geohash cell."""
     return located_rows(_log(spark, folder)).select(
         "sessionid", F.col("_lon").alias("lon"), F.col("_lat").alias("lat"), "geohash")
 
 
 def id_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id column: rows carrying it, distinct values, rows where it is primary."""
     return rp.id_coverage(_log(spark, folder))
 
 
 # --- dictionary and geo ---------------------------------------------------
 
 def load_app_dict(spark: SparkSession, folder: str) -> DataFrame:
+    """The appid-to-name dictionary, last line winning."""
     return _app_dict(spark, folder)
 
 
 def app_dict_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Appids with more than one name, and the name that wins."""
     return dct.app_dict_conflicts(table(spark, folder, "app_dict_lines"))
 
 
 def enrich_app_name_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's app name: own name, dictionary name, or unknow."""
     rows = enrich_app_name(_log(spark, folder), _app_dict(spark, folder))
     return rows.select("sessionid", "appid", "appname", "app_name")
 
 
 def parse_geo_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Area names of each saved geocoding reply."""
     return geo_src.parse_geo_responses(table(spark, folder, "geo_responses"))
 
 
 def enrich_business_area_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Located rows with their cell's cached areas, no refresh."""
     cache = geo_src.split_cached_areas(table(spark, folder, "geo_areas"))
     return enrich_business_area(_log(spark, folder), cache)
 
@@ -254,6 +286,7 @@ def business_area_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unresolved_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Log cells missing from the cache, with traffic and whether a reply can fill them."""
     cache = geo_src.split_cached_areas(table(spark, folder, "geo_areas"))
     return unresolved(_log(spark, folder), cache, table(spark, folder, "geo_responses"))
 
@@ -276,39 +309,48 @@ def business_area_traffic(spark: SparkSession, folder: str) -> DataFrame:
 # --- tag rules ------------------------------------------------------------
 
 def tag_ad_slot_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad-slot type tag of each row."""
     return _row_tags(spark, folder, tg.tag_ad_slot_type())
 
 
 def tag_ad_slot_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad-slot name tag of each row that has a name."""
     return _row_tags(spark, folder, tg.tag_ad_slot_name())
 
 
 def tag_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel tag of each row."""
     return _row_tags(spark, folder, tg.tag_channel())
 
 
 def tag_app(spark: SparkSession, folder: str) -> DataFrame:
+    """App tag of each row, names resolved through the dictionary."""
     rows = enrich_app_name(_log(spark, folder), _app_dict(spark, folder))
     return rows.select("sessionid", F.inline(tg.tag_app())).select("sessionid", "tag")
 
 
 def tag_device_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Operating-system tag of each row."""
     return _row_tags(spark, folder, tg.tag_device_os())
 
 
 def tag_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Network tag of each row."""
     return _row_tags(spark, folder, tg.tag_network())
 
 
 def tag_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier tag of each row."""
     return _row_tags(spark, folder, tg.tag_carrier())
 
 
 def tag_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword tags of each row, or the no-keyword tag."""
     return _row_tags(spark, folder, tg.tag_keywords())
 
 
 def tag_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Province and city tags of each row."""
     return _row_tags(spark, folder, tg.tag_region())
 
 
@@ -330,6 +372,7 @@ def custom_tag_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's user key and full ordered tag list, after refreshing the cache."""
     return _tagged(spark, folder)
 
 
@@ -346,17 +389,20 @@ def tag_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_tag_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences and sketch-estimated distinct user keys per tag."""
     hits = tg.explode_tags(_tagged(spark, folder), keep=("user_key",))
     return rp.approx_distinct(hits, ["tag"], "user_key", "events", "users_est")
 
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent keyword tags."""
     kw = _row_tags(spark, folder, tg.tag_keywords()).filter(F.col("tag") != tg.NO_KEYWORD)
     counts = kw.groupBy("tag").agg(F.count("*").alias("occurrences"))
     return rp.top_k(counts, 100, "occurrences", "tag").select("rank", "tag", "occurrences")
 
 
 def top_tags_per_province(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent non-region tags per province."""
     tagged = _tagged(spark, folder, keep=("provincename",))
     hits = tg.explode_tags(tagged, keep=("provincename",)).filter(
         ~F.col("tag").startswith("ZP") & ~F.col("tag").startswith("ZC"))
@@ -368,6 +414,7 @@ def top_tags_per_province(spark: SparkSession, folder: str) -> DataFrame:
 # --- profiles -------------------------------------------------------------
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Total tag weights per user key over the whole log."""
     return pf.user_profiles(_tagged(spark, folder))
 
 
@@ -394,25 +441,30 @@ def daily_profile_job(spark: SparkSession, folder: str, day: str = DEFAULT_PROFI
 
 def rolling_profiles(spark: SparkSession, folder: str, end_day: str = DEFAULT_ROLLING_END,
                      window_days: int = 7) -> DataFrame:
+    """Stored daily profiles summed over a trailing window of days."""
     return pf.rolling_profiles(table(spark, folder, "profile_store"), end_day, window_days)
 
 
 def lifetime_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored daily profiles merged per user key and tag, with first and last day."""
     return pf.lifetime_profiles(table(spark, folder, "profile_store"))
 
 
 # --- identity -------------------------------------------------------------
 
 def identity_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct edges from each row's first id to each of its ids."""
     return idn.identity_edges(_log(spark, folder))
 
 
 def resolve_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device id with its person: the smallest id of its component."""
     return idn.resolve_identities(_log(spark, folder))
 
 
 def resolve_identities_with_denylist(spark: SparkSession, folder: str,
                                      deny=tuple(DEFAULT_DENY_LIST)) -> DataFrame:
+    """Persons after removing placeholder ids that merge strangers."""
     return idn.resolve_identities(_log(spark, folder), deny=list(deny))
 
 
@@ -441,25 +493,39 @@ def identity_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identity_component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many persons have each number of ids."""
     return idn.component_sizes(idn.resolve_identities(_log(spark, folder)))
 
 
 def attach_person_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row with an id, with its user key's person."""
     log = _log(spark, folder)
     return idn.attach_person_id(log, idn.resolve_identities(log))
 
 
+def person_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per resolved person over the rows that carry a device id."""
+    log = _log(spark, folder)
+    identity_map = idn.resolve_identities(log)
+    rows = log.withColumn("user_key", primary_column(no_id=None)).filter(F.col("user_key").isNotNull())
+    m = identity_map.select(F.col("device_id").alias("user_key"), "person_id")
+    return fn.funnel(rows.join(m, "user_key"), "person_id")
+
+
 def suspect_shared_ids(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
+    """Ids seen with at least ``threshold`` other ids: deny-list candidates."""
     return idn.suspect_shared_ids(_log(spark, folder), threshold)
 
 
 def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Total tag weights per person, member ids at weight 0."""
     log = _log(spark, folder)
     tagged = jobs.tag_events(log, _app_dict(spark, folder), _refreshed_cache(spark, folder))
     return pf.person_profiles(tagged, idn.resolve_identities(log))
 
 
 def person_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole identity job: refresh, tag, resolve, merge per person, print lines."""
     return jobs.person_profile_job(spark, _log(spark, folder), _app_dict(spark, folder),
                                    _refreshed_cache(spark, folder), scratch_path(spark, "person-profiles"))
 
@@ -470,6 +536,7 @@ def render_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_person_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's merged profile as one line of sorted (tag,weight) items."""
     return pf.render_profiles(person_profile_job(spark, folder))
 
 
@@ -481,6 +548,7 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running region counts over the log read as a stream."""
     from adlens.streaming import jobs as st
     out, ckpt = _stream_paths(spark, "stream-region")
     st.run_updates(st.region_counts_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
@@ -488,6 +556,7 @@ def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_carrier_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Running carrier funnel over the log read as a stream."""
     from adlens.streaming import jobs as st
     out, ckpt = _stream_paths(spark, "stream-carrier")
     st.run_updates(st.carrier_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
@@ -495,6 +564,7 @@ def stream_carrier_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Running hourly funnel over the log read as a stream; late rows update their hour."""
     from adlens.streaming import jobs as st
     out, ckpt = _stream_paths(spark, "stream-hourly")
     st.run_updates(st.hourly_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
@@ -502,6 +572,7 @@ def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Running tag weights per user key over the log read as a stream."""
     from adlens.streaming import jobs as st
     cache = _refreshed_cache(spark, folder)
     out, ckpt = _stream_paths(spark, "stream-profiles")
