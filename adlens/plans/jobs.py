@@ -17,9 +17,17 @@ from adlens.operators.identity import resolve_identities
 from adlens.operators.profiles import person_profiles, profile_lists, render_profiles, user_profiles
 from adlens.operators.tags import apply_rules, builtin_rules
 from adlens.sinks.reports import write_text_lines
+from adlens.schema import ID_COLUMNS
 from adlens.sources.profile_store import read_profile_store
 
 
+# Log columns the built-in tag rules read.
+TAG_INPUT_COLUMNS = [
+    "adspacetype", "adspacetypename", "adplatformproviderid", "appid", "appname", "client",
+    "networkmannername", "ispname", "keywords", "provincename", "cityname", "long", "lat",
+]
+
+
 def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
                extra_rules: Sequence[Column] = (), keep: Sequence[str] = ("sessionid",),
                compat: bool = False) -> DataFrame:
@@ -31,7 +39,11 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
     slot names get ``LN``, the keyword length test applies to the whole field,
     and longitude is read from ``lat`` (and latitude from ``long``).
     """
-    rows = with_geo_cell(enrich_app_name(log, app_dict), transposed=compat)
+    # Carry only the columns the rules read, which keeps every later projection
+    # small to analyse; a caller's rules may read any column, so keep all then.
+    used = [c for c in dict.fromkeys([*keep, *TAG_INPUT_COLUMNS, *[c for c, _ in ID_COLUMNS]]) if c in log.columns]
+    narrow = log if extra_rules else log.select(*used)
+    rows = with_geo_cell(enrich_app_name(narrow, app_dict), transposed=compat)
     rows = attach_areas(rows, cache)
     return apply_rules(rows, builtin_rules(compat) + list(extra_rules), keep)
 
