@@ -31,19 +31,30 @@ def _with_fields(lines: DataFrame, line_col: str) -> DataFrame:
     return lines.withColumn("_fields", F.split(F.col(line_col), ",", -1))
 
 
-def parse_ad_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed log rows from the lines that have at least 85 fields."""
-    split = _with_fields(lines, line_col).filter(F.size("_fields") >= FIELD_COUNT)
+def coerce_numeric_columns(raw: DataFrame) -> DataFrame:
+    """Type the log's int and double columns from text; unparsable values become 0.
+
+    ``raw`` holds the 85 log columns as strings (by name); string columns pass
+    through unchanged and any other column is kept as it is.
+    """
+    kinds = dict(LOG_FIELDS)
     cols = []
-    for i, (name, kind) in enumerate(LOG_FIELDS):
-        raw = F.get(F.col("_fields"), i)
+    for name in raw.columns:
+        kind = kinds.get(name)
         if kind == "int":
-            cols.append(parse_int(raw).alias(name))
+            cols.append(parse_int(F.col(name)).alias(name))
         elif kind == "double":
-            cols.append(parse_double(raw).alias(name))
+            cols.append(parse_double(F.col(name)).alias(name))
         else:
-            cols.append(raw.alias(name))
-    return split.select(*cols)
+            cols.append(F.col(name))
+    return raw.select(*cols)
+
+
+def parse_ad_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Typed log rows from the lines that have at least 85 fields."""
+    split = _with_fields(lines, line_col).filter(F.size("_fields") >= FIELD_COUNT)
+    fields = split.select(*[F.get(F.col("_fields"), i).alias(name) for i, (name, _) in enumerate(LOG_FIELDS)])
+    return coerce_numeric_columns(fields)
 
 
 def quarantine_bad_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
