@@ -52,6 +52,7 @@ def test_refresh_adds_only_non_empty_and_is_idempotent(spark):
     log = log_rows(spark, {"long": "116.310003", "lat": "39.991957"}, {"long": "90", "lat": "45"},
                    {"long": "n/a", "lat": "0"})
     cache = spark.createDataFrame([("y00000", ["Old"])], "geohash string, areas array<string>")
+    # Made-up geocoding replies for the refresh.
     ok = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"%s"}]}}}'
     replies = spark.createDataFrame([
         ("wx4ew8", ok % "B", "2026-03-01 00:00:00"), ("wx4ew8", ok % "A", "2026-03-01 00:00:00"),

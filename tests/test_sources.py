@@ -14,6 +14,7 @@ def line(fields):
 
 
 def test_ingest_accepts_rejects_and_converts(spark):
+    # Made-up collector lines, some deliberately broken (short, quoted, junk numbers).
     good = ["s1", "5", "x", "0"] + ["1"] * 81
     short = good[:84]
     long_ = ["s3"] + good[1:] + ["extra"]
@@ -36,6 +37,7 @@ def test_ingest_accepts_rejects_and_converts(spark):
 
 
 def test_dictionary_last_line_wins(spark):
+    # Made-up dictionary lines, including short and double-separated ones.
     lines = spark.createDataFrame([
         (1, "id\tname\tcategory\tvendor\tappid"),
         (2, "1\tMaps\tTools\tv\tcom.a"),
@@ -61,6 +63,7 @@ def test_app_name_lookup(spark):
 
 
 def test_geo_replies(spark):
+    # Made-up geocoding replies, including error pages and malformed area lists.
     bodies = [
         '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"},{"name":"B"}]}}}',
         '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[[],{"name":"A"}]}}}',
