@@ -131,14 +131,17 @@ def custom_rule(condition: Column, text: Column, weight: int | Column = 1) -> Co
     return F.when(F.coalesce(condition, F.lit(False)), F.array(tag(text, weight))).otherwise(empty_tags())
 
 
-def builtin_rules(compat: bool = False) -> list[Column]:
+def builtin_rules(compat: bool = False, business_areas: bool = True) -> list[Column]:
     """The ten built-in rules in their fixed order; the row must carry
-    ``app_name`` (from enrichment) and ``areas`` (its cell's areas or NULL)."""
-    return [
+    ``app_name`` (from enrichment) and ``areas`` (its cell's areas or NULL).
+    ``business_areas=False`` leaves out the area rule, as the older identity
+    job did."""
+    rules = [
         tag_ad_slot_type(), tag_ad_slot_name(compat), tag_channel(), tag_app(),
         tag_device_os(), tag_network(), tag_carrier(), tag_keywords(compat),
-        tag_region(), tag_business_area(),
+        tag_region(),
     ]
+    return rules + [tag_business_area()] if business_areas else rules
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Column], keep: Sequence[str] = ("sessionid",)) -> DataFrame:

@@ -30,7 +30,7 @@ TAG_INPUT_COLUMNS = [
 
 def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
                extra_rules: Sequence[Column] = (), keep: Sequence[str] = ("sessionid",),
-               compat: bool = False) -> DataFrame:
+               compat: bool = False, business_areas: bool = True) -> DataFrame:
     """Each log row's ``keep`` columns, user key and ordered tag list.
 
     ``app_dict`` is (appid, appname); ``cache`` is (geohash, areas list), the
@@ -38,6 +38,7 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
     the ten built-in rules.  ``compat=True`` tags as older jobs did: only blank
     slot names get ``LN``, the keyword length test applies to the whole field,
     and longitude is read from ``lat`` (and latitude from ``long``).
+    ``business_areas=False`` omits the area tags.
     """
     # Carry only the columns the rules read, which keeps every later projection
     # small to analyse; a caller's rules may read any column, so keep all then.
@@ -45,7 +46,7 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
     narrow = log if extra_rules else log.select(*used)
     rows = with_geo_cell(enrich_app_name(narrow, app_dict), transposed=compat)
     rows = attach_areas(rows, cache)
-    return apply_rules(rows, builtin_rules(compat) + list(extra_rules), keep)
+    return apply_rules(rows, builtin_rules(compat, business_areas) + list(extra_rules), keep)
 
 
 def day_profiles(tagged: DataFrame, day: str) -> DataFrame:

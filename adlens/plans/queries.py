@@ -524,6 +524,14 @@ def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return pf.person_profiles(tagged, idn.resolve_identities(log))
 
 
+def person_profiles_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Person profiles as the older identity job made them: as-written tags, no area tags."""
+    log = _log(spark, folder)
+    tagged = jobs.tag_events(log, _app_dict(spark, folder), _refreshed_cache(spark, folder, transposed=True),
+                             compat=True, business_areas=False)
+    return pf.person_profiles(tagged, idn.resolve_identities(log))
+
+
 def person_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole identity job: refresh, tag, resolve, merge per person, print lines."""
     return jobs.person_profile_job(spark, _log(spark, folder), _app_dict(spark, folder),

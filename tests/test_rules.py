@@ -134,3 +134,15 @@ def test_compat_tags_transpose_coordinates(spark):
     assert "Zone" not in default and "Zone" in compat
     assert "Kabc" in default and "Kabc" not in compat
     assert "LN" in compat and "LN" not in default
+
+
+def test_compat_person_tags_leave_out_areas(spark):
+    from adlens.operators.identity import resolve_identities
+    from adlens.operators.profiles import person_profiles
+    df = log_rows(spark, {"imei": "1", "long": "116.310003", "lat": "39.991957"})
+    app_dict = spark.createDataFrame([], "appid string, appname string")
+    cache = spark.createDataFrame([("wx4ew8", ["Zone"])], "geohash string, areas array<string>")
+    with_areas = {r.tag for r in person_profiles(tag_events(df, app_dict, cache), resolve_identities(df)).collect()}
+    without = {r.tag for r in person_profiles(tag_events(df, app_dict, cache, business_areas=False),
+                                              resolve_identities(df)).collect()}
+    assert "Zone" in with_areas and with_areas - without == {"Zone"}
