@@ -6,11 +6,14 @@ are the app name, ad-slot type, network, carrier, province and city, hashed
 into a sparse vector, plus the user's stored profile tags weighted by their
 log-scaled lifetime weight.  A logistic regression is trained on about 80% of
 impressions, split by a hash of the session id so the split is stable and all
-rows of a session fall on one side, and the held-out 20% is scored.
+rows of a session fall on one side, and the held-out 20% is scored.  This is
+repeated for each fifth, so every impression gets one score.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
@@ -63,14 +66,14 @@ def _profile_vector_columns(df: DataFrame) -> DataFrame:
 
 
 def train_and_score(features: DataFrame, reg_param: float = 0.01, max_iter: int = 30) -> DataFrame:
-    """Fit on buckets 1..4, score bucket 0: sessionid, clicked, p_click."""
+    """Score each bucket by a model fitted on the others: sessionid, clicked, p_click."""
     hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="cat_vec", numFeatures=NUM_FEATURES)
     tags = HashingTF(inputCol="profile_tags", outputCol="tag_vec", numFeatures=NUM_FEATURES, binary=True)
     assemble = VectorAssembler(inputCols=["cat_vec", "tag_vec"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=max_iter, elasticNetParam=0.0)
     data = _profile_vector_columns(features).withColumn("label", F.col("clicked").cast("double"))
-    train, test = data.filter(F.col("bucket") != 0), data.filter(F.col("bucket") == 0)
-    model = Pipeline(stages=[hasher, tags, assemble, lr]).fit(train)
-    scored = model.transform(test)
+    steps = Pipeline(stages=[hasher, tags, assemble, lr])
+    scored = reduce(DataFrame.unionByName, [steps.fit(data.filter(F.col("bucket") != b)).transform(data.filter(F.col("bucket") == b))
+                                            for b in range(HOLDOUT_BUCKETS)])
     return scored.select("sessionid", "clicked", F.get(vector_to_array("probability"), 1).alias("p_click"))

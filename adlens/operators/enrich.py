@@ -1,8 +1,8 @@
 """Lookups that attach dimension values to log rows.
 
 Both dimensions are unique per key, so a left join keeps every log row
-exactly once.  They do not grow with the log, so they are broadcast after a
-row-count check; past the bound Spark shuffles both sides instead.
+exactly once.  They are stored before the join, so Spark knows their size and
+broadcasts small ones; otherwise it shuffles both sides and can split a hot key.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from adlens.functions.geo import coordinates, in_mainland, with_geohash
 from adlens.functions.text import is_not_blank
-from adlens.session import broadcast_if_small
+from adlens.session import stage
 
 UNKNOWN_APP = "unknow"
 
 
 def enrich_app_name(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """Add ``app_name``: the row's non-blank appname, else the dictionary name, else unknow."""
-    d = broadcast_if_small(app_dict.select("appid", F.col("appname").alias("_dict_name")))
+    d = stage(app_dict.select("appid", F.col("appname").alias("_dict_name")), "app-names")
     joined = log.join(d, "appid", "left")
     name = F.when(is_not_blank("appname"), F.col("appname")) \
         .otherwise(F.coalesce(F.col("_dict_name"), F.lit(UNKNOWN_APP)))
@@ -43,7 +43,7 @@ def located_rows(log: DataFrame, transposed: bool = False) -> DataFrame:
 
 def attach_areas(rows: DataFrame, cache: DataFrame) -> DataFrame:
     """Left-join each row's ``geohash`` to the cache's ``areas`` list (NULL if absent)."""
-    c = broadcast_if_small(cache.select("geohash", "areas"))
+    c = stage(cache.select("geohash", "areas"), "cell-areas")
     return rows.join(c, "geohash", "left")
 
 

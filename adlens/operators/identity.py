@@ -12,8 +12,8 @@ which needs as many rounds as the graph is wide.  Edges are checkpointed to
 the cluster's shared checkpoint folder after every round, so lineage stays
 short and a lost executor only repeats the current round.  A placeholder id
 shared by many devices becomes one hot key: its neighbourhood minimum is a
-partial aggregate, and the join back is split by adaptive skew handling
-rather than collected into one task.
+partial aggregate and is stored, so that both sides of the join back are plain
+shuffles, which adaptive skew handling splits.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adlens.functions.ids import all_user_ids
-from adlens.session import shared_dir
+from adlens.session import shared_dir, stage
 
 MAX_ROUNDS = 200
 
@@ -51,7 +51,7 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("mv"))
+    low = stage(both.groupBy("u").agg(F.min("v").alias("mv")), "large-star")
     out = both.filter(F.col("v") > F.col("u")).join(low, "u")
     # Duplicates are left in: small-star's minimum ignores them and its own
     # de-duplication removes them, which saves one shuffle per round.
@@ -59,7 +59,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    low = stage(e.groupBy("hi").agg(F.min("lo").alias("m")), "small-star")
     j = e.join(low, "hi")
     leaves = j.filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centre = low.select("hi", F.col("m").alias("lo"))
@@ -92,7 +92,7 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
         raw.select(F.col("b").alias("node"))).distinct()
     e = _canonical(raw, "a", "b")
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _small_star(_large_star(e).checkpoint()).checkpoint()
         if _is_star_forest(e):
             break
     else:

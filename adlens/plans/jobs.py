@@ -18,6 +18,7 @@ from adlens.operators.profiles import person_profiles, profile_lists, render_pro
 from adlens.operators.tags import apply_rules, builtin_rules
 from adlens.sinks.reports import write_text_lines
 from adlens.schema import ID_COLUMNS
+from adlens.session import stage
 from adlens.sources.profile_store import read_profile_store
 
 
@@ -36,7 +37,7 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
     ``app_dict`` is (appid, appname); ``cache`` is (geohash, areas list), the
     business-area cache, normally refreshed first.  ``extra_rules`` run after
     the ten built-in rules.  ``compat=True`` tags as older jobs did: only blank
-    slot names get ``LN``, the keyword length test applies to the whole field,
+    slot names get ``LN``, blank app names are never looked up, the keyword length test applies to the whole field,
     and longitude is read from ``lat`` (and latitude from ``long``).
     ``business_areas=False`` omits the area tags.
     """
@@ -44,6 +45,8 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
     # small to analyse; a caller's rules may read any column, so keep all then.
     used = [c for c in dict.fromkeys([*keep, *TAG_INPUT_COLUMNS, *[c for c, _ in ID_COLUMNS]]) if c in log.columns]
     narrow = log if extra_rules else log.select(*used)
+    if compat:
+        app_dict = app_dict.filter(F.lit(False))
     rows = with_geo_cell(enrich_app_name(narrow, app_dict), transposed=compat)
     rows = attach_areas(rows, cache)
     return apply_rules(rows, builtin_rules(compat, business_areas) + list(extra_rules), keep)
@@ -64,6 +67,7 @@ def upsert_day(spark: SparkSession, store_path: str, new_profiles: DataFrame,
     same folder; then only ``day=<day>`` is overwritten, leaving other days
     untouched.
     """
+    new_profiles = stage(new_profiles, "day-profiles")
     store = read_profile_store(spark, store_path)
     old_day = store.filter(F.col("day") == day)
     kept = old_day.join(new_profiles.select("user_key"), "user_key", "left_anti")

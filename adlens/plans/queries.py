@@ -23,7 +23,7 @@ from adlens.operators.enrich import attach_areas, enrich_app_name, enrich_busine
 from adlens.operators.geo_cache import refresh_and_store, unresolved_cells as unresolved
 from adlens.plans import jobs
 from adlens.schema import ID_COLUMNS
-from adlens.session import scratch_path, spread_thin_input, table
+from adlens.session import scratch_path, table
 from adlens.sinks import reports as sinks
 from adlens.sources import app_dict as dct
 from adlens.sources import geo as geo_src
@@ -38,7 +38,7 @@ FIRST_DAYS = ("2026-03-01", "2026-03-02", "2026-03-03")
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_thin_input(table(spark, folder, "ad_log"))
+    return table(spark, folder, "ad_log")
 
 
 def _app_dict(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def _row_tags(spark: SparkSession, folder: str, rule) -> DataFrame:
 
 def parse_ad_log(spark: SparkSession, folder: str) -> DataFrame:
     """Typed log rows from the raw collector lines."""
-    return log_src.parse_ad_log(spread_thin_input(table(spark, folder, "ad_log_lines")))
+    return log_src.parse_ad_log(table(spark, folder, "ad_log_lines"))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -592,7 +592,7 @@ def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 # --- model ------------------------------------------------------------------
 
 def click_rate_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out impressions scored by a click model trained on the rest."""
+    """Every impression scored by a click model trained without its session."""
     from adlens.ml import click_rate as cr
     log = _log(spark, folder)
     imps = enrich_app_name(cr.impressions_with_labels(log), _app_dict(spark, folder))

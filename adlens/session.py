@@ -1,15 +1,11 @@
-"""Session-level helpers: where to keep intermediate results, size-checked broadcast."""
+"""Session-level helpers: where to keep intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-# Dimension tables up to this many rows are broadcast; larger ones are shuffled.
-# At about 100 bytes a row this keeps a broadcast near 20 MB.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,27 +33,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/adlens-{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
 
-    Beyond the bound the frame is returned unhinted, and Spark shuffles it
-    (adaptive execution may still pick a broadcast from real sizes).
+    The result is computed once, survives lost executors, and has a known size,
+    so Spark can choose the join by it and split a hot key on the other side.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
-
-    A large input already arrives in many file splits and is returned as it
-    is; a small table stored as a single file would otherwise run every
-    per-row step in one task.  Column pruning and filters still reach the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

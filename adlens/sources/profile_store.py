@@ -7,17 +7,19 @@ rewritten with dynamic partition overwrite, so other days are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlens.schema import TAGS_DDL
 
+# A day is written by up to this many tasks.
+FILES_PER_DAY = 64
 STORE_SCHEMA = f"user_key string, tags {TAGS_DDL}, day string"
 
 
 def create_profile_store(profiles: DataFrame, path: str) -> None:
     """Write (user_key, day, tags) rows as a new day-partitioned store."""
     (profiles.select("user_key", "tags", "day")
-     .repartition("day")
+     .repartition("day", F.pmod(F.xxhash64("user_key"), F.lit(FILES_PER_DAY)))
      .write.mode("errorifexists").partitionBy("day").parquet(path))
 
 

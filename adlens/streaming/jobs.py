@@ -35,6 +35,10 @@ def read_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
 
     New files that appear in the folder are picked up by later micro-batches.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if "*" not in pattern and files.getFileStatus(path).isDirectory():  # a table of many part files
+        folder, pattern = f"{folder}/{pattern}", "*.parquet"
     reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -77,7 +77,7 @@ def test_click_model_learns_a_planted_signal(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     store = spark.createDataFrame([], "user_key string, day string, tags array<struct<tag:string,weight:bigint>>")
     scored = cr.train_and_score(cr.feature_rows(df, store)).toPandas()
-    assert 0 < len(scored) < 4000
+    assert len(scored) == 4000 and scored.sessionid.is_unique
     r = scored.p_click.rank()
     pos = scored.clicked == 1
     n1, n0 = pos.sum(), (~pos).sum()
