@@ -28,6 +28,8 @@ BOILERPLATE_NAMES = re.compile(
     r"side-?bar|aside|notice|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|signup|login|search|form|comments?|replies|reply|disqus|"
     r"related|recommended|share|social|widget|copyright|contentinfo|complementary)(?:$|[\s_\d-])", re.I)
 SPACE = re.compile(r"\s+")
+# A tag or comment that the end of the page cuts off.
+UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 
 
 class _Blocks(HTMLParser):
@@ -127,7 +129,7 @@ def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, i
 def article_text(html: str | None) -> str:
     """The page's article, its blocks joined by blank lines."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(UNFINISHED.sub("", html or ""))
     parser.close()
     parser.flush()
     blocks = parser.blocks

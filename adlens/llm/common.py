@@ -1,10 +1,8 @@
-"""Word splitting and intermediate tables shared by the corpus operators."""
+"""Word splitting shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
-
-from adlens.session import scratch_path
+from pyspark.sql import Column, functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
@@ -12,17 +10,6 @@ ASCII_SPACE = r"[\x20\x09-\x0D]+"
 NON_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    The result is computed once, survives lost executors, and has a known size,
-    so Spark can choose the join by it.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def space_words(text: Column) -> Column:
     """The text's words between ASCII white space; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), ASCII_SPACE), "")

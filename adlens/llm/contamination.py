@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from adlens.llm.common import ascii_lower, letter_words, stage
+from adlens.llm.common import ascii_lower, letter_words
+from adlens.session import stage
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:

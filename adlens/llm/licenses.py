@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adlens.llm.common import NON_WORD, ascii_lower, letter_words, stage
+from adlens.llm.common import NON_WORD, ascii_lower, letter_words
+from adlens.session import stage
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 NOTICES = [

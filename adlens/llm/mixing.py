@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from adlens.llm.common import space_words, stage
+from adlens.llm.common import space_words
+from adlens.session import stage
 
 
 def source_targets(sources: DataFrame, max_repeats: int = 3) -> DataFrame:

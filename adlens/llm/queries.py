@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adlens.llm import secret_scan as sc
 from adlens.llm.articles import extract_articles
-from adlens.llm.common import stage
 from adlens.llm.contamination import find_contamination
 from adlens.llm.licenses import find_licenses
 from adlens.llm.mixing import mix_documents
@@ -15,7 +14,7 @@ from adlens.llm.repeats import remove_repeats
 from adlens.llm.sharding import assign_shards
 from adlens.llm.simhash import near_duplicates
 from adlens.llm.urls import judge_urls
-from adlens.session import table
+from adlens.session import stage, table
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 

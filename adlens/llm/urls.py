@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adlens.llm.common import UPPER, stage
+from adlens.llm.common import UPPER
+from adlens.session import stage
 
 BLOCKS = 4096  # 64-bit blocks: 32 KB, however long the list; a longer list only passes more to the join
 

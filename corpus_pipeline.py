@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adlens.llm.common import stage
 from adlens.llm.contamination import find_contamination
 from adlens.llm.mixing import mix_documents
 from adlens.llm.quality import judge_documents
 from adlens.llm.sharding import assign_shards
 from adlens.llm.simhash import near_duplicates
-from adlens.session import table
+from adlens.session import stage, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
