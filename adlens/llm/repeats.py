@@ -1,29 +1,32 @@
 """Remove passages that an earlier document already has, by bucket-pointer refinement.
 
-Suffixes fall into buckets by their first 16 bytes.  A bucket is refined by the
-bucket of the suffix 16 bytes on, which gives buckets of 32 bytes, and these in
-the same way by the bucket 18 bytes on: suffixes of one refined bucket share 50
-bytes.  Bucket pointers are 64-bit hashes of the content, so that tasks agree
-on them without exchanging suffixes.
-
-Only suffixes that may repeat are shuffled.  The smallest 16-byte bucket within
-each 50-byte string is its anchor, and equal strings have equal anchors, so
-strings whose anchor occurs in a single document are left out.
+Suffixes fall into buckets by their first 24 bytes.  A bucket is refined by the
+bucket of the suffix 24 bytes on, and that by the refined bucket 2 bytes on:
+suffixes of one last bucket share 50 bytes.  Bucket pointers are 64-bit hashes
+of the content, so that tasks agree on them without exchanging suffixes.
+
+The smallest 24-byte bucket within each 50-byte string is its anchor, and equal
+strings have equal anchors.  Neighbouring strings with one anchor form a run.
+Runs whose anchor occurs in a single document repeat nothing; runs that a
+smaller doc_id has as a whole are repeated as a whole.  Only where an anchor
+has runs of different content are its strings compared one by one, and of
+equal runs only those of the smallest doc_id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from adlens.session import stage
+from adlens.session import short_lived, stage
 
 
 LENGTH = 50
-Q = 16
+Q = 24
+BATCH = 200_000
 
 
 def _refine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -35,72 +38,130 @@ def _refine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def buckets(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Per start of a 50-byte string: its anchor and its refined bucket."""
+    """Per start of a 50-byte string: its anchor and its last bucket."""
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     sixteen = _refine(eight[:-8], eight[8:])
-    thirty_two = _refine(sixteen[:-Q], sixteen[Q:])
-    fifty = _refine(thirty_two[:-18], thirty_two[18:])
-    low, width, span = sixteen, 1, LENGTH - Q + 1
+    first = _refine(sixteen[:-8], eight[16:])
+    double = _refine(first[:-Q], first[Q:])
+    low, width, span = first, 1, LENGTH - Q + 1
     while width < span:  # minimum over ``span`` neighbours, by doubling
         step = min(width, span - width)
         low, width = np.minimum(low[:-step], low[step:]), width + step
-    return low.view(np.int64), fifty.view(np.int64)
+    return low, _refine(double[:-2], double[2:])
+
+
+def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(at, n, anchor, run): neighbouring strings with one anchor, and a hash of all their bytes.
+
+    A run has at most 50 strings, so its first and last string cover its bytes.
+    """
+    low, pointer = buckets(data)
+    if not len(low):
+        return (np.empty(0, np.int64),) * 4
+    place = np.arange(len(low))
+    new = np.r_[True, low[1:] != low[:-1]]
+    at = np.flatnonzero((place - np.maximum.accumulate(np.where(new, place, 0))) % LENGTH == 0)
+    n = np.diff(at, append=len(low))
+    run = _refine(_refine(pointer[at], pointer[at + n - 1]), n.astype(np.uint64))
+    return at, n, low[at].view(np.int64), run.view(np.int64)
 
 
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def runs(starts: np.ndarray) -> list[tuple[int, int]]:
-    """Maximal (start, end) runs of bytes covered by strings at the sorted ``starts``."""
-    if not len(starts):
+def covered(at: np.ndarray, n: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal (start, end) runs of bytes covered by the ``n`` strings from each ``at``."""
+    if not len(at):
         return []
-    gap = np.flatnonzero(np.diff(starts) > LENGTH)
-    return list(zip(starts[np.r_[0, gap + 1]].tolist(), (starts[np.r_[gap, len(starts) - 1]] + LENGTH).tolist()))
+    order = np.argsort(at)
+    start, end = at[order], np.maximum.accumulate((at + n)[order]) + LENGTH - 1
+    gap = np.flatnonzero(start[1:] > end[:-1])
+    return list(zip(start[np.r_[0, gap + 1]].tolist(), end[np.r_[gap, len(at) - 1]].tolist()))
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """(doc_id, starts): where a 50-byte string starts that also starts in a smaller doc_id."""
-    @F.pandas_udf("array<long>")
-    def anchors(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(buckets(_bytes(t))[0]))
-    seen = stage(docs.select("doc_id", F.explode(anchors("text")).alias("anchor")), "repeat-anchors")
-    shared = stage(seen.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).filter("lo < hi").select("anchor"), "repeat-shared")
-    wanted = seen.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+def _per_text(columns: list[str], arrays: Callable[..., tuple]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Rows of ``doc_id`` and the arrays made from each (text, wanted), in tables of bounded size."""
+    def table(parts: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(["doc_id", *columns], map(np.concatenate, zip(*parts)))))
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, held = [], 0
         for batch in batches:
-            for doc_id, text, keep in batch.itertuples(index=False):
-                low, pointer = buckets(_bytes(text))
-                at = np.flatnonzero(np.isin(low, keep))
-                for k in range(0, len(at), 100_000):
-                    part = at[k:k + 100_000]
-                    yield pd.DataFrame({"doc_id": doc_id, "at": part, "bucket": pointer[part]})
-    found = stage(docs.join(wanted, "doc_id").select("doc_id", "text", "anchors")
-                  .mapInPandas(suffixes, "doc_id long, at long, bucket long"), "repeat-suffixes")
-    first = stage(found.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                  .filter("first < last").select("bucket", "first"), "repeat-first")
-    return found.join(first, "bucket").filter("doc_id > first").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+            for doc_id, text, wanted in batch.itertuples(index=False):
+                found = arrays(_bytes(text), wanted)
+                for k in range(0, len(found[0]), BATCH):
+                    part = [x[k:k + BATCH] for x in found]
+                    parts.append((np.full(len(part[0]), doc_id), *part))
+                    held += len(part[0])
+                    if held >= BATCH:
+                        yield table(parts)
+                        parts, held = [], 0
+        if parts:
+            yield table(parts)
+    return rows
+
+
+def _wanted_runs(data: bytes, anchors: np.ndarray) -> tuple:
+    found = runs(data)
+    keep = np.isin(found[2], anchors)
+    return tuple(x[keep] for x in found)
+
+
+def _strings(data: bytes, wanted: np.ndarray) -> tuple:
+    pointer = buckets(data)[1].view(np.int64)
+    at = np.concatenate([np.arange(r["at"], r["at"] + r["n"]) for r in wanted])
+    return at, pointer[at]
+
+
+def repeated_strings(docs: DataFrame) -> DataFrame:
+    """(doc_id, spans): (at, n) for n 50-byte strings from ``at`` on that also start in a smaller doc_id."""
+    @F.pandas_udf("array<long>")
+    def anchors(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: np.unique(buckets(_bytes(t))[0]).view(np.int64))
+    spark, span = docs.sparkSession, F.struct("at", "n").alias("span")
+    docs = docs.filter("doc_id is not null")
+    with short_lived(spark, "repeat-anchors") as keep:
+        seen = keep(docs.select("doc_id", F.explode(anchors("text")).alias("anchor")))
+        shared = keep(seen.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"))
+        wanted = stage(seen.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted")), "repeat-wanted")
+    with short_lived(spark, "repeat-runs") as keep:
+        found = keep(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInPandas(
+            _per_text(["at", "n", "anchor", "run"], _wanted_runs), "doc_id long, at long, n long, anchor long, run long"))
+        first = keep(found.groupBy("run").agg(F.min("doc_id").alias("first"), F.first("anchor").alias("anchor")))
+        several = keep(first.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1").select("anchor"))
+        whole = stage(found.join(first.select("run", "first"), "run").filter("doc_id > first").select("doc_id", span), "repeat-whole")
+        unsure = keep(first.join(several, "anchor").select("run", "first"))
+        single = keep(found.join(unsure, "run").filter("doc_id = first").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("wanted")))
+        strings = keep(docs.join(single, "doc_id").select("doc_id", "text", "wanted").mapInPandas(
+            _per_text(["at", "bucket"], _strings), "doc_id long, at long, bucket long"))
+        start = keep(strings.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .filter("first < last").select("bucket", "first"))
+        part = strings.join(start, "bucket").filter("doc_id > first").select("doc_id", F.struct("at", F.lit(1).cast("long").alias("n")).alias("span"))
+        return stage(whole.unionByName(part).groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeat-spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, removed): the bytes left of every document and the (s, e) byte runs removed.
 
     Strings are judged on the input, not on what is left.  Null and empty texts
-    keep nothing and lose nothing; texts under 50 bytes stay whole.  ``doc_id``
-    names a document; of equal texts the smallest doc_id keeps its own.
+    keep nothing and lose nothing; texts under 50 bytes and rows without a
+    doc_id stay whole.  ``doc_id`` names a document; of equal texts the smallest
+    doc_id keeps its own.
     """
     @F.pandas_udf("kept binary, removed array<struct<s: long, e: long>>")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
-        for text, at in zip(texts, starts):
-            data, spans, kept, end = _bytes(text), runs(np.sort(at) if at is not None else np.empty(0, int)), [], 0
-            for s, e in spans:
+        for text, found in zip(texts, spans):
+            data, kept, end = _bytes(text), [], 0
+            pairs = np.array([(x["at"], x["n"]) for x in found] if found is not None else [], np.int64).reshape(-1, 2)
+            removed = covered(pairs[:, 0], pairs[:, 1])
+            for s, e in removed:
                 kept.append(data[end:s])
                 end = e
-            out.append((b"".join([*kept, data[end:]]), [{"s": s, "e": e} for s, e in spans]))
+            out.append((b"".join([*kept, data[end:]]), [{"s": s, "e": e} for s, e in removed]))
         return pd.DataFrame(out, columns=["kept", "removed"])
     rows = docs.select("doc_id", "text")
-    return rows.join(repeated_starts(rows), "doc_id", "left").select("doc_id", cut("text", "starts").alias("c")).select("doc_id", "c.*")
+    return rows.join(repeated_strings(rows), "doc_id", "left").select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*")
