@@ -3,8 +3,8 @@
 An impression (requestmode 2, effective) counts as clicked when the log also
 holds an effective click (requestmode 3) with the same session id.  Features
 are the app name, ad-slot type, network, carrier, province and city, hashed
-into a sparse vector, plus the user's stored profile tags weighted by their
-log-scaled lifetime weight.  A logistic regression is trained on about 80% of
+into a sparse vector, plus the user's profile tags stored before the day of
+the impression, weighted by their log-scaled sum.  A logistic regression is trained on about 80% of
 impressions, split by a hash of the session id so the split is stable and all
 rows of a session fall on one side, and the held-out 20% is scored.  This is
 repeated for each fifth, so every impression gets one score.
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from adlens.functions.carrier import normalize_carrier
 from adlens.functions.ids import primary_user_id
+from adlens.functions.text import request_day
 from adlens.operators.funnel import is_click, is_impression
-from adlens.operators.profiles import lifetime_profiles
+from adlens.operators.profiles import stored_entries
 
 CATEGORICAL = ["app_name", "slot", "network", "carrier", "provincename", "cityname"]
 NUM_FEATURES = 1 << 12
@@ -37,15 +38,23 @@ def impressions_with_labels(log: DataFrame) -> DataFrame:
     return imps.join(clicked, "sessionid", "left").withColumn("clicked", F.coalesce("clicked", F.lit(0)))
 
 
-def profile_features(store: DataFrame) -> DataFrame:
-    """(user_key, profile map tag -> log1p(lifetime weight)) from the stored profiles."""
-    life = lifetime_profiles(store).filter(F.col("weight") > 0)
-    return life.groupBy("user_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("tag", F.log1p("weight").alias("w")))).alias("profile"))
+def earlier_profiles(users: DataFrame, store: DataFrame) -> DataFrame:
+    """(user_key, day, profile_tags): the user's tags stored before ``day``.
+
+    Each tag is repeated by the rounded log2 of its summed weight plus one, so
+    its term frequency is its log-scaled weight.
+    """
+    entries = stored_entries(store)
+    weights = (users.select("user_key", F.col("day").alias("before")).distinct().join(entries, "user_key")
+               .filter(F.col("day") < F.col("before"))
+               .groupBy("user_key", "before", "tag").agg(F.sum("weight").alias("weight")).filter(F.col("weight") > 0))
+    times = F.round(F.log2(F.col("weight") + 1)).cast("int")
+    return weights.groupBy("user_key", F.col("before").alias("day")).agg(
+        F.flatten(F.collect_list(F.array_repeat("tag", times))).alias("profile_tags"))
 
 
 def feature_rows(enriched_impressions: DataFrame, store: DataFrame) -> DataFrame:
-    """Model inputs: categorical columns, profile map, label and split bucket."""
+    """Model inputs: categorical columns, profile tags, label and split bucket."""
     rows = enriched_impressions.select(
         "sessionid", "clicked", "app_name",
         F.coalesce(F.col("adspacetype"), F.lit(0)).cast("string").alias("slot"),
@@ -53,26 +62,20 @@ def feature_rows(enriched_impressions: DataFrame, store: DataFrame) -> DataFrame
         normalize_carrier("ispname").alias("carrier"),
         F.coalesce("provincename", F.lit("")).alias("provincename"),
         F.coalesce("cityname", F.lit("")).alias("cityname"),
-        primary_user_id(no_id=None).alias("user_key"))
-    with_profile = rows.join(profile_features(store), "user_key", "left")
-    profile = F.coalesce("profile", F.create_map().cast("map<string,double>"))
-    return (with_profile.withColumn("profile", profile)
+        primary_user_id(no_id=None).alias("user_key"), request_day().alias("day"))
+    with_profile = rows.join(earlier_profiles(rows, store), ["user_key", "day"], "left")
+    return (with_profile.withColumn("profile_tags", F.coalesce("profile_tags", F.array().cast("array<string>")))
             .withColumn("bucket", F.pmod(F.xxhash64("sessionid"), F.lit(HOLDOUT_BUCKETS))))
 
 
-def _profile_vector_columns(df: DataFrame) -> DataFrame:
-    """Spread the profile map into hashed (index, value) pairs for FeatureHasher."""
-    return df.withColumn("profile_tags", F.map_keys("profile"))
-
-
 def train_and_score(features: DataFrame, reg_param: float = 0.01, max_iter: int = 30) -> DataFrame:
     """Score each bucket by a model fitted on the others: sessionid, clicked, p_click."""
     hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="cat_vec", numFeatures=NUM_FEATURES)
-    tags = HashingTF(inputCol="profile_tags", outputCol="tag_vec", numFeatures=NUM_FEATURES, binary=True)
+    tags = HashingTF(inputCol="profile_tags", outputCol="tag_vec", numFeatures=NUM_FEATURES)
     assemble = VectorAssembler(inputCols=["cat_vec", "tag_vec"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=max_iter, elasticNetParam=0.0)
-    data = _profile_vector_columns(features).withColumn("label", F.col("clicked").cast("double"))
+    data = features.withColumn("label", F.col("clicked").cast("double"))
     steps = Pipeline(stages=[hasher, tags, assemble, lr])
     scored = reduce(DataFrame.unionByName, [steps.fit(data.filter(F.col("bucket") != b)).transform(data.filter(F.col("bucket") == b))
                                             for b in range(HOLDOUT_BUCKETS)])

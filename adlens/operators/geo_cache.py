@@ -22,27 +22,30 @@ def log_cells(log: DataFrame, transposed: bool = False) -> DataFrame:
     return located_rows(log, transposed).groupBy("geohash").agg(F.count("*").alias("rows"))
 
 
-def best_replies(replies: DataFrame) -> DataFrame:
+def best_replies(replies: DataFrame, compat: bool = False) -> DataFrame:
     """Per cell, the area list of its latest non-empty reply (ties: smaller list)."""
-    parsed = parse_geo_responses(replies).filter(F.size("areas") > 0)
+    parsed = parse_geo_responses(replies, compat).filter(F.size("areas") > 0)
     pick = F.min(F.struct((-F.unix_micros("fetched_at")).alias("age"), F.col("areas").alias("areas")))
     return parsed.groupBy("geohash").agg(pick.alias("_p")).select("geohash", "_p.areas")
 
 
 def refresh_business_areas(log: DataFrame, cache: DataFrame, replies: DataFrame,
-                           transposed: bool = False) -> DataFrame:
-    """The cache after one refresh; ``cache`` has ``areas`` as a list."""
-    missing = log_cells(log, transposed).select("geohash").join(cache.select("geohash"), "geohash", "left_anti")
-    added = missing.join(best_replies(replies), "geohash", "inner")
+                           compat: bool = False) -> DataFrame:
+    """The cache after one refresh; ``cache`` has ``areas`` as a list.
+
+    ``compat=True`` reads coordinates transposed and names areas as older jobs did.
+    """
+    missing = log_cells(log, compat).select("geohash").join(cache.select("geohash"), "geohash", "left_anti")
+    added = missing.join(best_replies(replies, compat), "geohash", "inner")
     return cache.select("geohash", "areas").unionByName(added)
 
 
 def refresh_and_store(spark: SparkSession, log: DataFrame, geo_areas: DataFrame,
-                      replies: DataFrame, path: str, transposed: bool = False) -> DataFrame:
+                      replies: DataFrame, path: str, compat: bool = False) -> DataFrame:
     """Refresh the cache read from the raw ``geo_areas`` table, store it at ``path``
     and return the stored copy, so later steps read the result rather than
     recompute it."""
-    refreshed = refresh_business_areas(log, split_cached_areas(geo_areas), replies, transposed)
+    refreshed = refresh_business_areas(log, split_cached_areas(geo_areas), replies, compat)
     refreshed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,6 +19,7 @@ from adlens.operators.tags import apply_rules, builtin_rules
 from adlens.sinks.reports import write_text_lines
 from adlens.schema import ID_COLUMNS
 from adlens.session import stage
+from adlens.sources.log import ingest, scan_ad_log, scan_raw_log, write_ad_log
 from adlens.sources.profile_store import read_profile_store
 
 
@@ -29,6 +30,18 @@ TAG_INPUT_COLUMNS = [
 ]
 
 
+def ingest_log_files(spark: SparkSession, raw_path: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Type the log's text files and store them: (stored log, stored rejects).
+
+    Rows go to ``out_path/log`` as Snappy Parquet, lines with too few fields to
+    ``out_path/rejected``; together they are all lines of the input.
+    """
+    accepted, rejected = ingest(scan_raw_log(spark, raw_path), "value")
+    write_ad_log(accepted, f"{out_path}/log")
+    rejected.write.mode("errorifexists").parquet(f"{out_path}/rejected")
+    return scan_ad_log(spark, f"{out_path}/log"), spark.read.parquet(f"{out_path}/rejected")
+
+
 def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
                extra_rules: Sequence[Column] = (), keep: Sequence[str] = ("sessionid",),
                compat: bool = False, business_areas: bool = True) -> DataFrame:

@@ -45,10 +45,10 @@ def _app_dict(spark: SparkSession, folder: str) -> DataFrame:
     return dct.load_app_dict(table(spark, folder, "app_dict_lines"))
 
 
-def _refreshed_cache(spark: SparkSession, folder: str, transposed: bool = False) -> DataFrame:
+def _refreshed_cache(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
     return refresh_and_store(spark, _log(spark, folder), table(spark, folder, "geo_areas"),
                              table(spark, folder, "geo_responses"), scratch_path(spark, "geo-cache"),
-                             transposed)
+                             compat)
 
 
 def _tagged(spark: SparkSession, folder: str, keep=("sessionid",)) -> DataFrame:
@@ -379,7 +379,7 @@ def tag_events(spark: SparkSession, folder: str) -> DataFrame:
 def tag_events_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Tags as older jobs wrote them, for comparison with old profiles."""
     return jobs.tag_events(_log(spark, folder), _app_dict(spark, folder),
-                           _refreshed_cache(spark, folder, transposed=True), compat=True)
+                           _refreshed_cache(spark, folder, compat=True), compat=True)
 
 
 def tag_event_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,7 +527,7 @@ def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def person_profiles_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Person profiles as the older identity job made them: as-written tags, no area tags."""
     log = _log(spark, folder)
-    tagged = jobs.tag_events(log, _app_dict(spark, folder), _refreshed_cache(spark, folder, transposed=True),
+    tagged = jobs.tag_events(log, _app_dict(spark, folder), _refreshed_cache(spark, folder, compat=True),
                              compat=True, business_areas=False)
     return pf.person_profiles(tagged, idn.resolve_identities(log))
 
@@ -545,7 +545,7 @@ def render_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's merged profile as one line of sorted (tag,weight) items."""
-    return pf.render_profiles(person_profile_job(spark, folder))
+    return pf.render_profiles(person_profiles(spark, folder))
 
 
 # --- streaming ------------------------------------------------------------

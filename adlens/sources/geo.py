@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 _AREAS_PATH = "$.regeocode.addressComponent.businessAreas"
 
 
-def reply_areas(body: Column) -> Column:
-    """Area names of one reply; empty when it failed or has no area list."""
+def reply_areas(body: Column, compat: bool = False) -> Column:
+    """Area names of one reply; empty when it failed or has no area list.
+
+    ``compat=True`` names areas as older jobs did: a name with a comma gives
+    several, and an area without a name is called ``null``.
+    """
     v = F.try_parse_json(body)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     status_text = F.try_variant_get(v, "$.status", "string")
@@ -31,13 +35,18 @@ def reply_areas(body: Column) -> Column:
         )
 
     names = F.transform(F.filter(items, is_named), lambda x: F.try_variant_get(x, "$.name", "string"))
+    if compat:
+        areas = F.filter(items, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
+        joined = F.array_join(F.transform(areas, lambda x: F.coalesce(
+            F.try_variant_get(x, "$.name", "string"), F.to_json(F.try_variant_get(x, "$.name", "variant")), F.lit("null"))), ",")
+        names = F.array_remove(F.split(joined, ","), "")
     empty = F.array().cast("array<string>")
     return F.when(is_object & ~failed & items.isNotNull(), names).otherwise(empty)
 
 
-def parse_geo_responses(replies: DataFrame) -> DataFrame:
+def parse_geo_responses(replies: DataFrame, compat: bool = False) -> DataFrame:
     """One row per reply: geohash, fetched_at and its list of area names."""
-    return replies.select("geohash", "fetched_at", reply_areas(F.col("body")).alias("areas"))
+    return replies.select("geohash", "fetched_at", reply_areas(F.col("body"), compat).alias("areas"))
 
 
 def split_cached_areas(cache: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def test_click_model_learns_a_planted_signal(spark):
                      rng.choice(["WIFI", "4G"]), "移动", "P", "C", None))
     df = spark.createDataFrame(rows, "sessionid string, clicked int, app_name string, adspacetype int, "
                                      "networkmannername string, ispname string, provincename string, "
-                                     "cityname string, imei string")
+                                     "cityname string, imei string").withColumn("requestdate", F.lit("2026-03-02 10:00:00"))
     for c in ["mac", "idfa", "openudid", "androidid", "imeimd5", "macmd5", "idfamd5", "openudidmd5",
               "androididmd5", "imeisha1", "macsha1", "idfasha1", "openudidsha1", "androididsha1"]:
         df = df.withColumn(c, F.lit(None).cast("string"))
@@ -85,6 +85,14 @@ def test_click_model_learns_a_planted_signal(spark):
     assert auc > 0.85
 
 
+def test_click_model_reads_only_weights_of_earlier_days(spark):
+    rows = spark.createDataFrame([("u", "2026-03-02"), ("u", "2026-03-03"), ("v", "2026-03-02")], "user_key string, day string")
+    store = spark.createDataFrame([("u", "2026-03-01", [("a", 7), ("b", 1)]), ("u", "2026-03-02", [("b", 2)]), ("v", "2026-03-02", [("a", 1)])],
+                                  "user_key string, day string, tags array<struct<tag:string,weight:bigint>>")
+    got = {(r.user_key, r.day): sorted(r.profile_tags) for r in cr.earlier_profiles(rows, store).collect()}
+    assert got == {("u", "2026-03-02"): ["a", "a", "a", "b"], ("u", "2026-03-03"): ["a", "a", "a", "b", "b"]}
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -11,6 +11,7 @@ from adlens.operators.geo_cache import refresh_business_areas
 from adlens.plans import jobs
 from adlens.schema import LOG_COLUMNS
 from adlens.sinks.reports import read_region_json, write_partitioned_json
+from adlens.sources.geo import reply_areas
 from adlens.sources.profile_store import create_profile_store, read_profile_store
 from adlens.streaming import jobs as st
 from tests.rows import log_rows
@@ -131,3 +132,21 @@ def test_region_report_rerun_appends(spark):
     assert [tuple(r) for r in spark.table(name).collect()] == [("P", "C", 2)]
     append_report_table(region_counts(log), name, path)
     assert spark.table(name).count() == 2
+
+
+def test_ingest_stores_every_line_once(spark):
+    # Made-up log lines: two whole ones, one with an extra field, one too short.
+    whole = ",".join(["1"] * len(LOG_COLUMNS))
+    raw, out = fresh("raw"), fresh("ingest")
+    spark.createDataFrame([(whole,), (whole,), (whole + ",x",), ("1,2",)], "value string").repartition(2).write.text(raw)
+    log, rejected = jobs.ingest_log_files(spark, raw, out)
+    assert log.columns == LOG_COLUMNS and log.count() == 3
+    assert [(r.value, r.fields) for r in rejected.collect()] == [("1,2", 2)]
+
+
+def test_area_names_as_older_jobs_wrote_them(spark):
+    # A made-up reply: one name with a comma, one area without a name.
+    body = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A,B"},{"id":1},[]]}}}'
+    df = spark.createDataFrame([(body,)], "body string")
+    assert df.select(reply_areas(F.col("body"), compat=True)).first()[0] == ["A", "B", "null"]
+    assert df.select(reply_areas(F.col("body"))).first()[0] == ["A,B"]
