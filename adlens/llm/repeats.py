@@ -27,6 +27,8 @@ from adlens.session import short_lived, stage
 LENGTH = 50
 Q = 24
 BATCH = 200_000
+# A span of n strings from byte ``at`` on is the number at * SPAN + n.
+SPAN = 64
 
 
 def _refine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -37,35 +39,47 @@ def _refine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def buckets(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Per start of a 50-byte string: its anchor and its last bucket."""
+def first_buckets(data: bytes) -> np.ndarray:
+    """Bucket of every suffix by its first 24 bytes; none for texts too short to hold a 50-byte string."""
     if len(data) < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64)
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    sixteen = _refine(eight[:-8], eight[8:])
-    first = _refine(sixteen[:-8], eight[16:])
+    return _refine(_refine(eight[:-16], eight[8:-8]), eight[16:])
+
+
+def last_buckets(first: np.ndarray) -> np.ndarray:
+    """Bucket of every suffix by its first 50 bytes."""
     double = _refine(first[:-Q], first[Q:])
+    return _refine(double[:-2], double[2:])
+
+
+def anchors_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(at, anchor): where strings with another anchor than their neighbour start."""
     low, width, span = first, 1, LENGTH - Q + 1
     while width < span:  # minimum over ``span`` neighbours, by doubling
         step = min(width, span - width)
         low, width = np.minimum(low[:-step], low[step:]), width + step
-    return low, _refine(double[:-2], double[2:])
+    at = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
+    return at, low[at].view(np.int64)
 
 
-def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(at, n, anchor, run): neighbouring strings with one anchor, and a hash of all their bytes.
+def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(span, anchor, run): neighbouring strings with one anchor, and a hash of all their bytes.
 
     A run has at most 50 strings, so its first and last string cover its bytes.
     """
-    low, pointer = buckets(data)
-    if not len(low):
-        return (np.empty(0, np.int64),) * 4
-    place = np.arange(len(low))
-    new = np.r_[True, low[1:] != low[:-1]]
-    at = np.flatnonzero((place - np.maximum.accumulate(np.where(new, place, 0))) % LENGTH == 0)
-    n = np.diff(at, append=len(low))
+    first = first_buckets(data)
+    if not len(first):
+        return (np.empty(0, np.int64),) * 3
+    pointer, (at, anchor) = last_buckets(first), anchors_of(first)
+    n = np.diff(at, append=len(pointer))
+    if n.max() > LENGTH:
+        parts = -(-n // LENGTH)
+        anchor = np.repeat(anchor, parts)
+        at = np.concatenate([np.arange(s, s + k, LENGTH) for s, k in zip(at, n)])
+        n = np.diff(at, append=len(pointer))
     run = _refine(_refine(pointer[at], pointer[at + n - 1]), n.astype(np.uint64))
-    return at, n, low[at].view(np.int64), run.view(np.int64)
+    return at * SPAN + n, anchor, run.view(np.int64)
 
 
 def _bytes(text: str | None) -> bytes:
@@ -106,22 +120,21 @@ def _per_text(columns: list[str], arrays: Callable[..., tuple]) -> Callable[[Ite
 
 def _wanted_runs(data: bytes, anchors: np.ndarray) -> tuple:
     found = runs(data)
-    keep = np.isin(found[2], anchors)
+    keep = np.isin(found[1], anchors)
     return tuple(x[keep] for x in found)
 
 
 def _strings(data: bytes, wanted: np.ndarray) -> tuple:
-    pointer = buckets(data)[1].view(np.int64)
-    at = np.concatenate([np.arange(r["at"], r["at"] + r["n"]) for r in wanted])
-    return at, pointer[at]
+    at = np.concatenate([np.arange(x // SPAN, x // SPAN + x % SPAN) for x in wanted.tolist()])
+    return at * SPAN + 1, last_buckets(first_buckets(data)).view(np.int64)[at]
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): (at, n) for n 50-byte strings from ``at`` on that also start in a smaller doc_id."""
+    """(doc_id, spans): spans of 50-byte strings that also start in a smaller doc_id."""
     @F.pandas_udf("array<long>")
     def anchors(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(buckets(_bytes(t))[0]).view(np.int64))
-    spark, span = docs.sparkSession, F.struct("at", "n").alias("span")
+        return texts.map(lambda t: np.unique(anchors_of(first)[1]) if len(first := first_buckets(_bytes(t))) else first.view(np.int64))
+    spark = docs.sparkSession
     docs = docs.filter("doc_id is not null")
     with short_lived(spark, "repeat-anchors") as keep:
         seen = keep(docs.select("doc_id", F.explode(anchors("text")).alias("anchor")))
@@ -129,17 +142,17 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         wanted = stage(seen.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted")), "repeat-wanted")
     with short_lived(spark, "repeat-runs") as keep:
         found = keep(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInPandas(
-            _per_text(["at", "n", "anchor", "run"], _wanted_runs), "doc_id long, at long, n long, anchor long, run long"))
+            _per_text(["span", "anchor", "run"], _wanted_runs), "doc_id long, span long, anchor long, run long"))
         first = keep(found.groupBy("run").agg(F.min("doc_id").alias("first"), F.first("anchor").alias("anchor")))
         several = keep(first.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1").select("anchor"))
-        whole = stage(found.join(first.select("run", "first"), "run").filter("doc_id > first").select("doc_id", span), "repeat-whole")
+        whole = stage(found.join(first.select("run", "first"), "run").filter("doc_id > first").select("doc_id", "span"), "repeat-whole")
         unsure = keep(first.join(several, "anchor").select("run", "first"))
-        single = keep(found.join(unsure, "run").filter("doc_id = first").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("wanted")))
+        single = keep(found.join(unsure, "run").filter("doc_id = first").groupBy("doc_id").agg(F.collect_list("span").alias("wanted")))
         strings = keep(docs.join(single, "doc_id").select("doc_id", "text", "wanted").mapInPandas(
-            _per_text(["at", "bucket"], _strings), "doc_id long, at long, bucket long"))
+            _per_text(["span", "bucket"], _strings), "doc_id long, span long, bucket long"))
         start = keep(strings.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                      .filter("first < last").select("bucket", "first"))
-        part = strings.join(start, "bucket").filter("doc_id > first").select("doc_id", F.struct("at", F.lit(1).cast("long").alias("n")).alias("span"))
+        part = strings.join(start, "bucket").filter("doc_id > first").select("doc_id", "span")
         return stage(whole.unionByName(part).groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeat-spans")
 
 
@@ -156,8 +169,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         out = []
         for text, found in zip(texts, spans):
             data, kept, end = _bytes(text), [], 0
-            pairs = np.array([(x["at"], x["n"]) for x in found] if found is not None else [], np.int64).reshape(-1, 2)
-            removed = covered(pairs[:, 0], pairs[:, 1])
+            removed = covered(found // SPAN, found % SPAN) if found is not None else []
             for s, e in removed:
                 kept.append(data[end:s])
                 end = e
