@@ -106,24 +106,36 @@ def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, i
         tie(i, n + 1, sink[i], 0.0)
     for a, b, c in edges:
         tie(a, b, c, c)
+    ways = [list(r) for r in room]
     while True:
-        came, queue = {n: n}, deque([n])
-        while queue and n + 1 not in came:
+        level, queue = {n: 0}, deque([n])
+        while queue:
             a = queue.popleft()
             for b, c in room[a].items():
-                if c > 1e-9 and b not in came:
-                    came[b] = a
+                if c > 1e-9 and b not in level:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if n + 1 not in came:
-            return [i in came for i in range(n)]
-        path, b = [], n + 1
-        while b != n:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if n + 1 not in level:
+            return [i in level for i in range(n)]
+        # Fill all shortest paths before the levels are counted again.
+        path, tried = [n], [0] * (n + 2)
+        while path:
+            a = path[-1]
+            if a == n + 1:
+                steps = list(zip(path, path[1:]))
+                flow = min(room[x][y] for x, y in steps)
+                for x, y in steps:
+                    room[x][y] -= flow
+                    room[y][x] += flow
+                del path[1 + next(k for k, (x, y) in enumerate(steps) if room[x][y] <= 1e-9):]
+            elif tried[a] == len(ways[a]):
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
+            elif room[a][b := ways[a][tried[a]]] > 1e-9 and level.get(b) == level[a] + 1:
+                path.append(b)
+            else:
+                tried[a] += 1
 
 
 def article_text(html: str | None) -> str:
