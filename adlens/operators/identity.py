@@ -112,13 +112,20 @@ def extend_identity_map(stored: DataFrame, new_rows: DataFrame,
                         deny: Sequence[str] = ()) -> DataFrame:
     """Extend a stored (device_id, person_id) map with the ids of ``new_rows``.
 
-    The stored map enters as star edges (id to its person), so only new links
-    cause work; persons merged by the new rows take the smallest label.
+    Ids of the new rows stand for their stored person, so only persons and ids
+    that the new rows link enter the rounds.  One join then gives merged persons
+    their smallest id.
     """
-    old = stored.select(F.col("device_id").alias("src"), F.col("person_id").alias("dst"))
-    edges = old.unionByName(identity_edges(new_rows, deny))
-    cc = connected_components(edges)
-    return cc.select(F.col("node").alias("device_id"), F.col("label").alias("person_id"))
+    stored = stored.select("device_id", "person_id")
+    edges = stage(identity_edges(new_rows, deny), "new-edges")
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("device_id")).distinct()
+    known = stage(ids.join(stored, "device_id", "left").select(
+        "device_id", F.coalesce("person_id", "device_id").alias("person_id"), F.col("person_id").isNull().alias("is_new")), "new-ids")
+    links = (edges.join(known.select(F.col("device_id").alias("src"), F.col("person_id").alias("a")), "src")
+             .join(known.select(F.col("device_id").alias("dst"), F.col("person_id").alias("b")), "dst").select("a", "b").distinct())
+    merged = connected_components(links, "a", "b").filter("node != label").withColumnRenamed("node", "person_id")
+    everyone = stored.unionByName(known.filter("is_new").select("device_id", "person_id"))
+    return everyone.join(merged, "person_id", "left").select("device_id", F.coalesce("label", "person_id").alias("person_id"))
 
 
 def identity_vertices(tagged_ids: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from adlens.operators import identity
 from adlens.operators.identity import (
     connected_components, extend_identity_map, identity_edges, resolve_identities, suspect_shared_ids)
 from adlens.operators.profiles import person_profiles
@@ -88,6 +89,19 @@ def test_incremental_equals_full(spark):
     assert extended == full
 
 
+def test_incremental_rounds_see_only_new_links(spark, monkeypatch):
+    stored = spark.createDataFrame([(f"IM{i:03}", "IM000") for i in range(100)] + [("MCx", "IDx"), ("IDx", "IDx")], "device_id string, person_id string")
+    seen = []
+
+    def spy(links, a, b):
+        seen.extend(tuple(r) for r in links.collect())
+        return connected_components(links, a, b)
+    monkeypatch.setattr(identity, "connected_components", spy)
+    got = {r.device_id: r.person_id for r in extend_identity_map(stored, log_rows(spark, {"imei": "007", "mac": "x"}, {"imei": "new"})).collect()}
+    assert set(seen) == {("IM000", "IM000"), ("IM000", "IDx"), ("IMnew", "IMnew")}
+    assert got == {f"IM{i:03}": "IDx" for i in range(100)} | {"MCx": "IDx", "IDx": "IDx", "IMnew": "IMnew"}
+
+
 def test_deny_list_removes_placeholders(spark):
     df = log_rows(spark, {"imei": "000", "mac": "a"}, {"imei": "000", "mac": "b"}, {"mac": "c", "idfa": "d"})
     got = {r.device_id: r.person_id for r in resolve_identities(df, deny=["IM000"]).collect()}
