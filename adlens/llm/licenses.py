@@ -1,9 +1,12 @@
-"""Find license notices: set phrases, and lines that contain most of a known notice.
+"""Find license notices: set phrases, and passages that contain most of a known notice.
 
 The second is an exact set-similarity join.  A notice's words are ordered from
 rare to frequent over all documents.  A line with at least ``containment`` of
 them must have one of the first few, so only those words join lines with
-notices; bounds on length and position follow, then an exact count.
+notices; bounds on length and position follow, then an exact count.  A notice
+may be wrapped over several lines, so documents that have one of the first few
+words and enough of the others are also searched by word windows of the
+notice's length, wherever their lines break.
 """
 
 from __future__ import annotations
@@ -40,24 +43,49 @@ def phrase_places(text: Column, phrase: str) -> Column:
     return F.when(there, walk).otherwise(F.array().cast("array<bigint>"))
 
 
-def notice_lines(docs: DataFrame, notices: DataFrame, containment: float = 0.8) -> DataFrame:
-    """(doc_id, line, label, score) for lines that hold at least ``containment`` of a notice's words."""
-    tokens = notices.select("notice", "label", F.explode(F.array_distinct(letter_words(ascii_lower(F.col("text"))))).alias("word"))
+def notice_windows(docs: DataFrame, likely: DataFrame, full: DataFrame) -> DataFrame:
+    """(doc_id, label, score) for the ``likely`` (doc_id, notice) pairs with a window that holds enough of the notice.
+
+    Two neighbouring cells of ``span`` words hold every window that starts in the first.
+    """
+    texts = docs.join(likely.select("doc_id").distinct(), "doc_id").select("doc_id", F.posexplode(letter_words(F.col("text"))).alias("at", "word"))
+    spots = texts.withColumn("word", ascii_lower(F.col("word"))).join(full, "word").join(likely, ["doc_id", "notice"])
+    cell = F.floor(F.col("at") / F.col("span"))
+    groups = spots.withColumn("cell", F.explode(F.array(cell, cell - 1))).groupBy("doc_id", "notice", "label", "size", "need", "span", "cell").agg(
+        F.collect_list(F.struct("at", "word")).alias("held")).filter(F.size(F.array_distinct("held.word")) >= F.col("need"))
+
+    def window(first: Column) -> Column:
+        inside = F.filter("held", lambda x: (x["at"] >= first["at"]) & (x["at"] < first["at"] + F.col("span")))
+        return F.size(F.array_distinct(F.transform(inside, lambda x: x["word"])))
+    return groups.withColumn("n", F.array_max(F.transform("held", window))).filter("n >= need").select(
+        "doc_id", "label", (F.col("n") / F.col("size")).alias("score"))
+
+
+def find_notices(docs: DataFrame, notices: DataFrame, containment: float = 0.8) -> DataFrame:
+    """(doc_id, label, score) for lines and word windows that hold at least ``containment`` of a notice's words.
+
+    A window has a few words more than the notice, as many as may be missing.
+    """
+    split = notices.select("notice", "label", letter_words(ascii_lower(F.col("text"))).alias("words"))
+    tokens = split.select("notice", "label", F.ceil(F.size("words") / containment).alias("span"), F.explode(F.array_distinct("words")).alias("word"))
     vocabulary = stage(tokens.select("word").distinct(), "notice-words")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     held = stage(lines.select("doc_id", "line", F.explode(F.array_distinct(letter_words(F.col("text")))).alias("word"))
                  .withColumn("word", ascii_lower(F.col("word"))).join(vocabulary, "word"), "license-words")
     common = held.groupBy("word").agg(F.count("*").alias("n"))
-    ordered = tokens.join(common, "word", "left").groupBy("notice", "label").agg(
+    ordered = tokens.join(common, "word", "left").groupBy("notice", "label", "span").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("words"))
     need = F.ceil(F.size("words") * containment - 1e-9)
-    prefixes = stage(ordered.select("notice", "label", "words.word", F.size("words").alias("size"), need.alias("need")), "notice-prefixes")
+    prefixes = stage(ordered.select("notice", "label", "span", "words.word", F.size("words").alias("size"), need.alias("need")), "notice-prefixes")
     first = prefixes.select("notice", "need", "size", F.posexplode("word").alias("at", "word")).filter("size - at >= need")
     near = held.join(first, "word").select("doc_id", "line", "notice").distinct()
-    full = prefixes.select("notice", "label", "size", "need", F.explode("word").alias("word"))
-    return (near.join(full, "notice").join(held.distinct(), ["doc_id", "line", "word"])
-            .groupBy("doc_id", "line", "notice", "label", "size", "need").agg(F.count("*").alias("n")).filter("n >= need")
-            .select("doc_id", "line", "label", (F.col("n") / F.col("size")).alias("score")))
+    full = prefixes.select("notice", "label", "size", "need", "span", F.explode("word").alias("word"))
+    whole = (near.join(full, "notice").join(held.distinct(), ["doc_id", "line", "word"])
+             .groupBy("doc_id", "line", "notice", "label", "size", "need").agg(F.count("*").alias("n")).filter("n >= need")
+             .select("doc_id", "label", (F.col("n") / F.col("size")).alias("score")))
+    likely = stage(near.select("doc_id", "notice").distinct().join(full, "notice").join(held.select("doc_id", "word").distinct(), ["doc_id", "word"])
+                   .groupBy("doc_id", "notice", "need").agg(F.count("*").alias("n")).filter("n >= need").select("doc_id", "notice"), "license-likely")
+    return whole.unionByName(notice_windows(docs, likely, full))
 
 
 def find_licenses(docs: DataFrame, containment: float = 0.8) -> DataFrame:
@@ -68,7 +96,7 @@ def find_licenses(docs: DataFrame, containment: float = 0.8) -> DataFrame:
     and empty texts have no words.  ``doc_id`` names a document.
     """
     notices = docs.sparkSession.createDataFrame([(i, *x) for i, x in enumerate(NOTICES)], "notice int, label string, text string")
-    found = stage(notice_lines(docs, notices, containment).groupBy("doc_id").agg(
+    found = stage(find_notices(docs, notices, containment).groupBy("doc_id").agg(
         F.collect_set("label").alias("more"), F.max("score").alias("score")), "license-notices")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.size(letter_words(text)).cast("long").alias("n_words"),
