@@ -16,8 +16,9 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 LONG = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Bits per character that a window must reach, by character class.
-HEX_BITS, MIXED_BITS = 3.2, 3.9
+# Bits per character that a window must reach, by character class: 99% of random
+# strings of 20 hex digits, base32, lower-case letters with digits, or base62 do.
+HEX_BITS, UPPER_BITS, LOWER_BITS, MIXED_BITS = 2.9, 3.34, 3.4, 3.64
 # Placeholders, UUIDs and path-like or hyphenated words.
 ALLOWED = (r"(?i)example|sample|placeholder|dummy|changeme|x{6}|0123456789|abcdefgh"
            r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]*([-_/][a-z0-9]{0,12})+$")
@@ -75,6 +76,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         s = F.substring("text", x["s"] + 1, x["e"] - x["s"])
         free = ~F.exists(F.concat("assign", "access", "hex"), lambda b: (b["s"] < x["e"]) & (x["s"] < b["e"]))
         mixed = s.rlike("[0-9]") & s.rlike("[A-Za-z]") & ~s.rlike(ALLOWED)
-        bits = F.when(s.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+        bits = (F.when(s.rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(~s.rlike("[a-z]"), UPPER_BITS)
+                .when(~s.rlike("[A-Z]"), LOWER_BITS).otherwise(MIXED_BITS))
         return F.when(free & mixed, peak_entropy(s) >= bits).otherwise(False)
     return known.select("doc_id", "assign", "access", "hex", F.filter("long", unknown).alias("entropy"))
