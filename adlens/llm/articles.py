@@ -33,20 +33,21 @@ UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 
 
 class _Blocks(HTMLParser):
-    """Text blocks with their parent element and what their ancestors say about them."""
+    """Text blocks with their parent element, and the tree of elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, element number, boilerplate, content
-        self.blocks: list[tuple[str, int, int, int, int]] = []  # text, parent, boilerplate, content, link characters
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, parent of its text, element number
+        self.tree: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, element around it, named boilerplate, hidden
+        self.blocks: list[tuple[str, int, int, int]] = []  # text, parent, element number, link characters
         self.parts: list[str] = []
-        self.linked = self.elements = self.dropped = 0
+        self.linked = self.dropped = 0
 
     def flush(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            _, parent, bad, good = next(x for x in reversed(self.open) if x[0] not in INLINE)
-            self.blocks.append((text, parent, bad, good, self.linked))
+            _, parent, element = next(x for x in reversed(self.open) if x[0] not in INLINE)
+            self.blocks.append((text, parent, element, self.linked))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -60,14 +61,14 @@ class _Blocks(HTMLParser):
             self.flush()
             if tag in {"p", "li"} and any(x[0] == tag for x in self.open[-3:]):
                 self.handle_endtag(tag)
-        self.elements += 1
-        _, _, bad, good = self.open[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "style" and "display:none" in (v or "").replace(" ", "") for k, v in attrs)
-        bad += tag in BOILERPLATE_TAGS or hidden or bool(BOILERPLATE_NAMES.search(names))
+        named = tag in BOILERPLATE_TAGS or tag not in {"html", "body"} and bool(BOILERPLATE_NAMES.search(names))
+        self.tree.append((tag, self.open[-1][2], named, hidden))
+        element = len(self.tree) - 1
         # Paragraphs count as children of the element around them.
-        parent = self.open[-1][1] if tag in {"p", "li"} or tag in INLINE else self.elements
-        self.open.append((tag, parent, bad, good + (tag in CONTENT_TAGS)))
+        parent = self.open[-1][1] if tag in {"p", "li"} or tag in INLINE else element
+        self.open.append((tag, parent, element))
         self.dropped += tag in DROPPED
 
     def handle_endtag(self, tag: str) -> None:
@@ -86,6 +87,44 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def surroundings(tree: list[tuple[str, int, bool, bool]], blocks: list[tuple[str, int, int, int]]) -> tuple[list[int], list[int]]:
+    """How many elements around each element, itself included, mark boilerplate, and how many content.
+
+    What holds the article is no boilerplate, whatever its name: elements around
+    <main>, or around the largest of the least marked <article>s unless far more
+    text stands outside all marks.  In pages without either, it is a marked
+    element with paragraphs and nine tenths of a text that is marked throughout.
+    """
+    named, size, paragraphs = [x[2] for x in tree], [0] * len(tree), [x[0] == "p" for x in tree]
+    for text, _, element, _ in blocks:
+        size[element] += len(text)
+    for i in range(len(tree) - 1, 0, -1):
+        size[tree[i][1]] += size[i]
+        paragraphs[tree[i][1]] |= paragraphs[i]
+
+    def count() -> list[int]:
+        bad = [0] * len(tree)
+        for i in range(1, len(tree)):
+            bad[i] = bad[tree[i][1]] + (named[i] or tree[i][3])
+        return bad
+    for tag in ("main", "article"):
+        bad = count()
+        inner = [i for i, x in enumerate(tree) if x[0] == tag and size[i] and not named[i]]
+        if inner:
+            i = min(inner, key=lambda k: (bad[k], -size[k]))
+            free = sum(len(text) - linked for text, _, element, linked in blocks if not bad[element])
+            while i and (tag == "main" or 2 * size[i] > free):
+                named[i], i = False, tree[i][1]  # sizes only grow on the way out
+    bad = count()
+    if not any(x[0] in CONTENT_TAGS for x in tree) and all(bad[element] for _, _, element, _ in blocks):
+        named = [x and not (paragraphs[i] and 10 * size[i] >= 9 * size[0]) for i, x in enumerate(named)]
+        bad = count()
+    good = [0] * len(tree)
+    for i in range(1, len(tree)):
+        good[i] = good[tree[i][1]] + (tree[i][0] in CONTENT_TAGS)
+    return bad, good
+
+
 def prices(text: str, bad: int, good: int, linked: int) -> tuple[float, float]:
     """What it costs to call a block boilerplate, and to call it content."""
     score = 0.5 + min(len(text), 200) / 100 + 6.0 * (good > 0) - 3.0 * linked / len(text) - 20.0 * (bad > 0)
@@ -144,7 +183,8 @@ def article_text(html: str | None) -> str:
     parser.feed(UNFINISHED.sub("", html or ""))
     parser.close()
     parser.flush()
-    blocks = parser.blocks
+    bad, good = surroundings(parser.tree, parser.blocks)
+    blocks = [(text, parent, bad[element], good[element], linked) for text, parent, element, linked in parser.blocks]
     cost = [prices(text, bad, good, linked) for text, _, bad, good, linked in blocks]
     source, sink = [a for a, _ in cost], [b for _, b in cost]
     edges, last = [], {}
