@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adlens.llm import secret_scan as sc
 from adlens.llm.articles import extract_articles
 from adlens.llm.contamination import find_contamination
+from adlens.llm.filter_audit import audit_filters
 from adlens.llm.licenses import find_licenses
 from adlens.llm.mixing import mix_documents
 from adlens.llm.quality import judge_documents
 from adlens.llm.repeats import remove_repeats
 from adlens.llm.sharding import assign_shards
 from adlens.llm.simhash import near_duplicates
+from adlens.llm.token_counts import count_tokens
 from adlens.llm.urls import judge_urls
 from adlens.session import stage, table
 
@@ -94,3 +98,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("ring")), "shard-rows")
     return assign_shards(rows).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                                       F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, model: str | None = None, limit: int = 4096) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds ``limit`` tokens.
+
+    ``model`` defaults to ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every source, in all orders of application."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
