@@ -5,7 +5,7 @@ the node it stands on and whether it has been edited.  States without an edit
 are the words themselves on their own path, so a level's edges are counted from
 them.  Joining the states with the edges moves them one level down, on their own
 character or, once, on another one.  A node with a single word below it needs no
-further levels: that word is compared at once.
+further levels: that word is compared in the end.
 
 Every word walks twice, once reversed, and may be edited only in its second
 half; so no state branches near the crowded root.  Deletions are insertions seen
@@ -32,6 +32,11 @@ def _next(position: Column) -> Column:
     return F.substring("word", position + 1, F.lit(1))
 
 
+def _bit(character: Column) -> Column:
+    """One of 64 bits for each character; some share one."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character).bitwiseAND(63))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): all ordered pairs of words that are one edit apart.
 
@@ -39,34 +44,28 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     half, length = F.floor(F.length("word") / 2), F.length("word")
     start = lambda word, side, free: words.select(
-        word.alias("word"), "n", F.lit(side).alias("side"), free.cast("int").alias("free"), F.lit(START).alias("at"), F.lit(False).alias("edited"),
-        F.xxhash64(F.lit(side), F.substring(word, 1, START)).alias("node"))
+        word.alias("word"), "n", F.xxhash64("word").alias("id"), F.lit(side).alias("side"), free.cast("int").alias("free"), F.lit(START).alias("at"),
+        F.lit(False).alias("edited"), F.xxhash64(F.lit(side), F.substring(word, 1, START)).alias("node"), F.lit(None).cast("long").alias("near_id"))
     with short_lived(words.sparkSession, "word-trie") as keep:
-        states = keep(start(F.col("word"), 0, half).unionByName(start(F.reverse("word"), 1, length - half)))
-        found, depth = [], START
+        met = states = keep(start(F.col("word"), 0, half).unionByName(start(F.reverse("word"), 1, length - half)))
+        depth = START
         while not states.isEmpty():
             level = keep(_walk(states, depth))
-            found.append(level.filter("near is not null"))
-            states = level.filter("near is null").drop("near", "near_n")
-            depth += 1
-        if not found:
-            return words.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n")).limit(0)
-        met = found[0]
-        for more in found[1:]:
-            met = met.unionByName(more)
-        back = lambda c: F.when(F.col("side") == 1, F.reverse(c)).otherwise(F.col(c))
-        pair = met.select(back("word").alias("word"), "n", back("near").alias("near"), "near_n")
+            met, states, depth = met.unionByName(level), level.filter("near_id is null"), depth + 1
+        pair = met.filter("near_id is not null").select(F.when(F.col("side") == 1, F.reverse("word")).otherwise(F.col("word")).alias("word"), "n", "near_id")
+        near = words.select(F.xxhash64("word").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+        close = pair.join(near, "near_id").filter(F.levenshtein("word", "near", 1) == 1)
         both = F.array(F.struct("word", "n", "near", "near_n"),
                        F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
-        return stage(pair.select(F.inline(both)).distinct(), "near-words")
+        return stage(close.select(F.inline(both)).distinct(), "near-words")
 
 
 def _walk(states: DataFrame, depth: int) -> DataFrame:
-    """The states one level down, with ``near`` where the walk has met its word."""
+    """The states one level down; ``near_id`` is the only word that a state can still meet."""
     own = _next(F.col("at"))
     edges = (states.filter("not edited").groupBy("node", own.alias("step"))
-             .agg(F.count("*").alias("below"), F.min(F.struct("word", "n")).alias("only")))
-    moved = states.withColumn("own", own).join(edges, "node")
+             .agg(F.count("*").alias("below"), F.min("id").alias("only"), F.bit_or(_bit(_next(F.col("at") + 1))).alias("after")))
+    moved = states.drop("near_id").withColumn("own", own).join(edges, "node")
     same, fresh = F.col("step") == F.col("own"), ~F.col("edited")
     free = fresh & (F.col("free") <= depth) & (F.col("step") != "") & ~same
     # A word on its own path ends there once no other word is below.
@@ -75,12 +74,10 @@ def _walk(states: DataFrame, depth: int) -> DataFrame:
     replaced = free & (F.col("own") != "") & (F.col("own") < F.col("step"))
     state = lambda at, edited: F.struct(F.lit(at).alias("ahead"), edited.alias("now"))
     ways = F.array_compact(F.array(F.when(follow, state(1, F.col("edited"))), F.when(replaced, state(1, F.lit(True))), F.when(free, state(0, F.lit(True)))))
-    down = moved.filter(follow | free).select("*", F.inline(ways))
-    alone = F.col("now") & (F.col("below") == 1)
-    near = F.when(alone, F.col("only.word"))
-    return down.filter(~alone | (F.levenshtein("word", "only.word", 1) == 1)).select(
-        "word", "n", "side", "free", (F.col("at") + F.col("ahead")).alias("at"), F.col("now").alias("edited"),
-        F.xxhash64("node", "step").alias("node"), near.alias("near"), F.when(alone, F.col("only.n")).alias("near_n"))
+    down = moved.filter(follow | free).select("*", F.inline(ways)).withColumn("at", F.col("at") + F.col("ahead"))
+    return down.filter(F.col("after").bitwiseAND(_bit(_next(F.col("at")))) != 0).select(
+        "word", "n", "id", "side", "free", "at", F.col("now").alias("edited"), F.xxhash64("node", "step").alias("node"),
+        F.when(F.col("now") & (F.col("below") == 1), F.col("only")).alias("near_id"))
 
 
 def spelling_forms(occurrences: DataFrame, min_length: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
