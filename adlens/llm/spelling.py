@@ -5,7 +5,8 @@ the node it stands on and whether it has been edited.  States without an edit
 are the words themselves on their own path, so a level's edges are counted from
 them.  Joining the states with the edges moves them one level down, on their own
 character or, once, on another one.  A node with a single word below it needs no
-further levels: that word is compared in the end.
+further levels: that word is compared in the end.  Deep edges cover all that the
+words below them share, so long words take few levels.
 
 Every word walks twice, once reversed, and may be edited only in its second
 half; so no state branches near the crowded root.  Deletions are insertions seen
@@ -20,6 +21,8 @@ from adlens.session import short_lived, stage
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 START = 3  # characters that a word shares with any partner, at either end
+DEEP = 16  # from this level on, edges may cover many characters
+REACH = [16, 256, 4096, 65536]
 
 
 def letter_runs(text: Column) -> Column:
@@ -63,11 +66,20 @@ def near_words(words: DataFrame) -> DataFrame:
 def _walk(states: DataFrame, depth: int) -> DataFrame:
     """The states one level down; ``near_id`` is the only word that a state can still meet."""
     own = _next(F.col("at"))
+    ahead = lambda at, n: F.xxhash64(F.substring("word", at + 2, n - 1))
+    reach = REACH if depth >= DEEP else []
     edges = (states.filter("not edited").groupBy("node", own.alias("step"))
-             .agg(F.count("*").alias("below"), F.min("id").alias("only"), F.bit_or(_bit(_next(F.col("at") + 1))).alias("after")))
+             .agg(F.count("*").alias("below"), F.min("id").alias("only"), F.bit_or(_bit(_next(F.col("at") + 1))).alias("after"),
+                  F.min(F.length("word") - F.col("at")).alias("shortest"),
+                  *[f(ahead(F.col("at"), F.lit(n))).alias(f"{name}{n}") for n in reach for f, name in ((F.min, "low"), (F.max, "high"))]))
+    covers, rest = F.lit(1), F.lit(0).cast("long")
+    for n in reach:
+        shared = (F.col("below") > 1) & (F.col("shortest") >= n) & (F.col(f"low{n}") == F.col(f"high{n}"))
+        covers, rest = F.when(shared, n).otherwise(covers), F.when(shared, F.col(f"low{n}")).otherwise(rest)
+    edges = edges.select("node", "step", "below", "only", "after", covers.alias("covers"), rest.alias("rest"))
     moved = states.drop("near_id").withColumn("own", own).join(edges, "node")
     same, fresh = F.col("step") == F.col("own"), ~F.col("edited")
-    free = fresh & (F.col("free") <= depth) & (F.col("step") != "") & ~same
+    free = fresh & (F.col("free") <= F.col("at")) & (F.col("step") != "") & ~same
     # A word on its own path ends there once no other word is below.
     follow = same & (F.col("edited") | (F.col("below") > 1))
     # Of two words with different characters here, only the smaller one looks for the other.
@@ -75,9 +87,12 @@ def _walk(states: DataFrame, depth: int) -> DataFrame:
     state = lambda at, edited: F.struct(F.lit(at).alias("ahead"), edited.alias("now"))
     ways = F.array_compact(F.array(F.when(follow, state(1, F.col("edited"))), F.when(replaced, state(1, F.lit(True))), F.when(free, state(0, F.lit(True)))))
     down = moved.filter(follow | free).select("*", F.inline(ways)).withColumn("at", F.col("at") + F.col("ahead"))
-    return down.filter(F.col("after").bitwiseAND(_bit(_next(F.col("at")))) != 0).select(
-        "word", "n", "id", "side", "free", "at", F.col("now").alias("edited"), F.xxhash64("node", "step").alias("node"),
-        F.when(F.col("now") & (F.col("below") == 1), F.col("only")).alias("near_id"))
+    fits = F.col("after").bitwiseAND(_bit(_next(F.col("at")))) != 0
+    if reach:
+        fits &= (F.col("covers") == 1) | (ahead(F.col("at") - 1, F.col("covers")) == F.col("rest"))
+    return down.filter(fits).select(
+        "word", "n", "id", "side", "free", (F.col("at") + F.col("covers") - 1).alias("at"), F.col("now").alias("edited"),
+        F.xxhash64("node", "step", "rest").alias("node"), F.when(F.col("now") & (F.col("below") == 1), F.col("only")).alias("near_id"))
 
 
 def spelling_forms(occurrences: DataFrame, min_length: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
