@@ -8,6 +8,8 @@ from adlens.functions.text import parse_double
 
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
+EARTH_RADIUS_M = 6_371_000.0
+
 # Mainland bounding box used to decide that a row is located.
 LON_MIN, LON_MAX = 73.0, 136.0
 LAT_MIN, LAT_MAX = 3.0, 53.0
@@ -68,3 +70,18 @@ def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash",
     if located is not None:
         cell = F.when(located, cell)
     return step.withColumn(out, cell).drop("_gx", "_gy", "_gbits")
+
+
+def cell_centre(geohash: Column) -> tuple[Column, Column]:
+    """(lon, lat) of the centre of a 6-character geohash cell."""
+    digit = lambda k: F.instr(F.lit(GEOHASH_ALPHABET), F.substring(geohash, k, 1)).cast("long") - 1
+    bits = sum((F.shiftleft(digit(k), 30 - 5 * k) for k in range(1, 7)), F.lit(0).cast("long"))
+    every_other = lambda first: sum((F.shiftleft(F.shiftright(bits, first - 2 * j).bitwiseAND(1), 14 - j) for j in range(15)), F.lit(0).cast("long"))
+    return (every_other(29) + 0.5) / 32768.0 * 360.0 - 180.0, (every_other(28) + 0.5) / 32768.0 * 180.0 - 90.0
+
+
+def distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Great-circle distance in metres on a sphere of radius 6,371 km."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    h = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), h)))

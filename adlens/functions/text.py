@@ -53,6 +53,15 @@ def valid_request_time(c: Column | str = "requestdate") -> Column:
     return F.when(s.rlike(_TIME_TEXT), F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+def clock_seconds(c: Column | str = "requestdate") -> Column:
+    """Seconds from 1970 to a ``yyyy-MM-dd HH:mm:ss`` clock time, whatever the time zone; NULL when invalid."""
+    s = _col(c)
+    part = lambda at: F.substring(s, at, 2).try_cast("long")
+    days = F.unix_date(F.substring(s, 1, 10).try_cast("date")).cast("long")
+    valid = F.coalesce(s.rlike(_TIME_TEXT), F.lit(False)) & s.try_cast("timestamp_ntz").isNotNull()
+    return F.when(valid, days * 86400 + part(12) * 3600 + part(15) * 60 + part(18))
+
+
 def request_day(c: Column | str = "requestdate") -> Column:
     """``yyyy-MM-dd`` of a valid request time, else NULL."""
     s = _col(c)

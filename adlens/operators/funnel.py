@@ -114,6 +114,22 @@ def funnel(log: DataFrame, *dims: Column | str, compat: bool = False) -> DataFra
               .withColumn("win_rate", ratio(F.col("wins"), F.col("bids"), compat))
 
 
+def funnel_levels(log: DataFrame) -> DataFrame:
+    """Funnels of the whole log, each province and each city in one report.
+
+    ``level`` tells the rows apart: a NULL name in a ``city`` row is a name of its
+    own, not a sum over cities.  The log is read once; the higher levels add up
+    the cities' sums.  An empty log gives no rows.
+    """
+    cities = log.groupBy("provincename", "cityname").agg(*funnel_aggregates())
+    summed = [c for c in METRIC_COLUMNS if c in cities.columns]
+    levels = cities.groupingSets([["provincename", "cityname"], ["provincename"], []], "provincename", "cityname").agg(
+        F.grouping_id().alias("above"), *[F.sum(c).alias(c) for c in summed])
+    level = F.when(F.col("above") == 0, "city").when(F.col("above") == 1, "province").otherwise("total")
+    return levels.select(level.alias("level"), "provincename", "cityname", *summed,
+                         ratio(F.col("clicks"), F.col("impressions")).alias("ctr"), ratio(F.col("wins"), F.col("bids")).alias("win_rate"))
+
+
 def carrier_funnel(log: DataFrame, compat: bool = False) -> DataFrame:
     """Funnel per normalized carrier (电信, 联通, 移动 or 其他)."""
     return funnel(log, normalize_carrier("ispname").alias("carrier"), compat=compat)

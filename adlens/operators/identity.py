@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adlens.functions.ids import all_user_ids
 from adlens.session import shared_dir, stage
@@ -128,6 +128,44 @@ def extend_identity_map(stored: DataFrame, new_rows: DataFrame,
     return everyone.join(merged, "person_id", "left").select("device_id", F.coalesce("label", "person_id").alias("person_id"))
 
 
+def identity_history(rows: DataFrame, deny: Sequence[str] = ()) -> DataFrame:
+    """(device_id, person_id, from_day, to_day): whom each id was known as, and when.
+
+    ``rows`` are log rows with a ``day``.  Each day's rows extend the map of the
+    days before, and only ids whose person changed get a new entry.  ``to_day`` is
+    exclusive and NULL for entries that still hold.
+    """
+    days = sorted(r[0] for r in rows.select("day").distinct().collect())  # one value per calendar day
+    entries, known = None, None
+    for day in days:
+        new = rows.filter(F.col("day") == day)
+        latest = stage(resolve_identities(new, deny) if known is None else extend_identity_map(known, new, deny), "identity-map")
+        before = latest.limit(0) if known is None else known
+        changed = latest.join(before, ["device_id", "person_id"], "left_anti").withColumn("from_day", F.lit(day))
+        entries, known = changed if entries is None else entries.unionByName(changed), latest
+    if entries is None:
+        return rows.sparkSession.createDataFrame([], "device_id string, person_id string, from_day string, to_day string")
+    return entries.withColumn("to_day", F.lead("from_day").over(Window.partitionBy("device_id").orderBy("from_day")))
+
+
+def person_as_of_day(rows: DataFrame, history: DataFrame, deny: Sequence[str] = ()) -> DataFrame:
+    """(sessionid, day, device_id, person_id): each row's first id and the person it was known as that day."""
+    first = rows.select("sessionid", "day", F.get(row_ids(rows, deny), 0).alias("device_id")).filter("device_id is not null")
+    return first.join(history, "device_id").filter("day >= from_day and (to_day is null or day < to_day)").select("sessionid", "day", "device_id", "person_id")
+
+
+def erased_ids(requested: DataFrame, identity_map: DataFrame, deny: Sequence[str] = ()) -> DataFrame:
+    """All ids of the persons behind the ``requested`` ids, and requested ids the map doesn't know.
+
+    Ids of ``deny`` are shared by strangers and never erased.
+    """
+    asked = requested.select("device_id").distinct()
+    if deny:
+        asked = asked.filter(~F.col("device_id").isin(*deny))
+    persons = identity_map.join(asked, "device_id", "left_semi").select("person_id").distinct()
+    return identity_map.join(persons, "person_id", "left_semi").select("device_id").unionByName(asked).distinct()
+
+
 def identity_vertices(tagged_ids: DataFrame) -> DataFrame:
     """Vertex attributes: per row's first id, its summed tags and each id of its rows at weight 0.
 

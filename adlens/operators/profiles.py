@@ -84,3 +84,23 @@ def audience_lookup(profiles: DataFrame, tags: Sequence[str], min_weight: int =
     return (hits.groupBy("user_key")
             .agg(F.count("*").alias("_n"), F.sum("weight").alias("matched_weight"))
             .filter(F.col("_n") == len(wanted)).select("user_key", "matched_weight"))
+
+
+def replace_day(store: DataFrame, new_profiles: DataFrame, day: str) -> DataFrame:
+    """The stored profiles with ``new_profiles`` in place of those of the same users on ``day``."""
+    old = store.filter(F.col("day") == day).join(new_profiles.select("user_key"), "user_key", "left_anti")
+    return store.filter(F.col("day") != day).unionByName(old.select(store.columns)).unionByName(new_profiles.select(store.columns))
+
+
+def audit_profiles(store: DataFrame, computed: DataFrame) -> DataFrame:
+    """(day, user_key, tag, stored_weight, computed_weight) wherever the two weights differ.
+
+    ``computed`` has (day, user_key, tag, weight).  What one side lacks counts as
+    0 there.  Both sides are added up in one aggregation, which needs no join and
+    is not held up by a user with very many tags.
+    """
+    zero = F.lit(0).cast("long")
+    sides = stored_entries(store).select("day", "user_key", "tag", F.col("weight").alias("stored"), zero.alias("computed")).unionByName(
+        computed.select("day", "user_key", "tag", zero.alias("stored"), F.col("weight").alias("computed")))
+    return sides.groupBy("day", "user_key", "tag").agg(
+        F.sum("stored").alias("stored_weight"), F.sum("computed").alias("computed_weight")).filter("stored_weight != computed_weight")

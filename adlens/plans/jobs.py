@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adlens.operators.enrich import attach_areas, enrich_app_name, with_geo_cell
-from adlens.operators.identity import resolve_identities
+from adlens.operators.geo_cache import refresh_and_store
+from adlens.operators.identity import resolve_identities, row_ids
 from adlens.operators.profiles import person_profiles, profile_lists, render_profiles, user_profiles
 from adlens.operators.tags import apply_rules, builtin_rules
-from adlens.sinks.reports import write_text_lines
+from adlens.operators.reports import region_counts
+from adlens.sinks.reports import append_report_table, write_text_lines
 from adlens.schema import ID_COLUMNS
 from adlens.session import stage
 from adlens.sources.log import ingest, scan_ad_log, scan_raw_log, write_ad_log
@@ -119,3 +121,36 @@ def person_profile_job(spark: SparkSession, log: DataFrame, app_dict: DataFrame,
     write_text_lines(rendered.select(F.concat_ws(" ", "person_id", "profile").alias("value")),
                      f"{out_path}/rendered")
     return stored
+
+
+def erase_persons(spark: SparkSession, log: DataFrame, store: DataFrame, erased: DataFrame, out_path: str,
+                  deny: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Write the log and the profiles without the ``erased`` ids: (stored log, stored profiles).
+
+    All ids of a row outside ``deny`` belong to one person, so its first one tells
+    whether the row goes.  Rows without such an id stay.
+    """
+    erased = stage(erased.select("device_id"), "erased-ids")
+    kept = log.withColumn("device_id", F.get(row_ids(log, deny), 0)).join(erased, "device_id", "left_anti").select(log.columns)
+    write_ad_log(kept, f"{out_path}/log")
+    store.join(erased, store["user_key"] == erased["device_id"], "left_anti").write.parquet(f"{out_path}/profiles")
+    return scan_ad_log(spark, f"{out_path}/log"), spark.read.parquet(f"{out_path}/profiles")
+
+
+def nightly_run(spark: SparkSession, lines: DataFrame, app_dict: DataFrame, geo_areas: DataFrame, replies: DataFrame,
+                store_path: str, day: str, out_path: str) -> DataFrame:
+    """From collector lines to reports and updated profiles; returns the profile store.
+
+    Writes the typed log, the rejected lines, the region report (a SQL table named
+    after the last part of ``out_path``), the carrier report and the refreshed area
+    cache under ``out_path``, and replaces ``day``'s profiles in the store.
+    """
+    accepted, rejected = ingest(lines)
+    write_ad_log(accepted, f"{out_path}/log")
+    rejected.write.mode("errorifexists").parquet(f"{out_path}/rejected")
+    log = scan_ad_log(spark, f"{out_path}/log")
+    append_report_table(region_counts(log), "regions_" + out_path.rsplit("-", 1)[-1], f"{out_path}/regions")
+    carrier_funnel_report(spark, log, f"{out_path}/carriers")
+    cache = refresh_and_store(spark, log, geo_areas, replies, f"{out_path}/areas")
+    tagged = tag_events(log.filter(F.col("requestdate").startswith(day)), app_dict, cache)
+    return upsert_day(spark, store_path, day_profiles(tagged, day), day, f"{out_path}/day")

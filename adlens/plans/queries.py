@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from adlens.functions.carrier import device_os, normalize_carrier as carrier_of
 from adlens.functions.geo import coordinates, in_mainland
 from adlens.functions.ids import all_user_ids as all_ids_column, primary_user_id as primary_column
-from adlens.functions.text import num, request_hour
+from adlens.functions.text import num, request_day, request_hour
+from adlens.operators import attribution as at
+from adlens.operators import audiences as au
 from adlens.operators import funnel as fn
 from adlens.operators import identity as idn
 from adlens.operators import profiles as pf
 from adlens.operators import reports as rp
 from adlens.operators import tags as tg
+from adlens.operators import visits as vs
 from adlens.operators.enrich import attach_areas, enrich_app_name, enrich_business_area, located_rows
-from adlens.operators.geo_cache import refresh_and_store, unresolved_cells as unresolved
+from adlens.operators.geo_cache import log_cells, refresh_and_store, unresolved_cells as unresolved
+from adlens.operators.nearest import nearest_areas
 from adlens.plans import jobs
 from adlens.schema import ID_COLUMNS
-from adlens.session import scratch_path, table
+from adlens.session import scratch_path, stage, table
 from adlens.sinks import reports as sinks
 from adlens.sources import app_dict as dct
 from adlens.sources import geo as geo_src
@@ -168,6 +172,24 @@ def top_apps_by_impressions(spark: SparkSession, folder: str) -> DataFrame:
     return rp.top_k(counts, 20, "impressions", "app_name").select("rank", "app_name", "impressions")
 
 
+def region_funnel_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel of the whole log, each province and each city in one report."""
+    return fn.funnel_levels(_log(spark, folder))
+
+
+# --- clicks and reach -----------------------------------------------------
+
+def click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click with the impression that led to it and the seconds between them."""
+    return at.attribute_clicks(_log(spark, folder))
+
+
+def advertiser_reach_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per advertiser, how many persons saw its ads how often, and how many of them clicked."""
+    log = _log(spark, folder)
+    return at.reach_frequency(log, idn.resolve_identities(log))
+
+
 # --- regions, days, apps --------------------------------------------------
 
 def region_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,6 +330,13 @@ def business_area_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- tag rules ------------------------------------------------------------
 
+def nearest_business_area(spark: SparkSession, folder: str, reach_m: float = 5000.0) -> DataFrame:
+    """The nearest known business area of every log cell that has none in the refreshed cache."""
+    cells = log_cells(_log(spark, folder)).join(_refreshed_cache(spark, folder), "geohash", "left_anti")
+    places = table(spark, folder, "geo_responses").select(F.inline(geo_src.reply_places(F.col("body"))))
+    return nearest_areas(stage(cells, "cells-without-area"), places, reach_m)
+
+
 def tag_ad_slot_type(spark: SparkSession, folder: str) -> DataFrame:
     """Ad-slot type tag of each row."""
     return _row_tags(spark, folder, tg.tag_ad_slot_type())
@@ -439,6 +468,12 @@ def daily_profile_job(spark: SparkSession, folder: str, day: str = DEFAULT_PROFI
                            scratch_path(spark, "profile-staging") + "/day")
 
 
+def nightly_log_run(spark: SparkSession, folder: str, day: str = DEFAULT_PROFILE_DAY) -> DataFrame:
+    """The profile store after a whole nightly run from raw collector lines."""
+    return jobs.nightly_run(spark, table(spark, folder, "ad_log_lines"), _app_dict(spark, folder), table(spark, folder, "geo_areas"),
+                            table(spark, folder, "geo_responses"), _fresh_store(spark, folder), day, scratch_path(spark, "nightly"))
+
+
 def rolling_profiles(spark: SparkSession, folder: str, end_day: str = DEFAULT_ROLLING_END,
                      window_days: int = 7) -> DataFrame:
     """Stored daily profiles summed over a trailing window of days."""
@@ -450,6 +485,44 @@ def lifetime_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return pf.lifetime_profiles(table(spark, folder, "profile_store"))
 
 
+def daily_profile_rollup(spark: SparkSession, folder: str, day: str = DEFAULT_ROLLING_END, window_days: int = 7) -> DataFrame:
+    """One day's new profiles and the stored ones summed over the days up to it, without changing the store."""
+    log = _log(spark, folder).filter(F.col("requestdate").startswith(day))
+    new = stage(jobs.day_profiles(jobs.tag_events(log, _app_dict(spark, folder), _refreshed_cache(spark, folder)), day), "day-profiles")
+    return pf.rolling_profiles(pf.replace_day(table(spark, folder, "profile_store"), new, day), day, window_days)
+
+
+def profile_store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tag whose stored daily weight differs from one computed anew, for all days that log and store share."""
+    store = table(spark, folder, "profile_store")
+    log = _log(spark, folder).withColumn("day", F.substring("requestdate", 1, 10))
+    days = stage(log.select("day").distinct().join(store.select("day").distinct(), "day", "left_semi"), "shared-days")
+    tagged = jobs.tag_events(log.join(days, "day", "left_semi"), _app_dict(spark, folder), _refreshed_cache(spark, folder), keep=("day",))
+    computed = tagged.select("day", "user_key", F.inline("tags")).groupBy("day", "user_key", "tag").agg(F.sum("weight").alias("weight"))
+    return pf.audit_profiles(store.join(days, "day", "left_semi"), computed)
+
+
+def lookalike_audience(spark: SparkSession, folder: str, seeds: DataFrame | None = None) -> DataFrame:
+    """How closely each user's profile resembles that of ``seeds`` (default: users with a click)."""
+    if seeds is None:
+        seeds = _log(spark, folder).filter(fn.is_click()).select(primary_column().alias("user_key"))
+    return au.lookalikes(user_profiles(spark, folder), seeds)
+
+
+def frequent_tag_sets(spark: SparkSession, folder: str, share: float = 0.1) -> DataFrame:
+    """Sets of tags that at least ``share`` of all users carry together."""
+    return au.frequent_tag_sets(user_profiles(spark, folder), share)
+
+
+def audience_overlap(spark: SparkSession, folder: str, first_day: str = "2026-03-02", last_day: str = "2026-03-04") -> DataFrame:
+    """Estimated users that two device or region tags share over some days, from stored daily sketches."""
+    tags = F.concat(tg.tag_device_os(), tg.tag_network(), tg.tag_carrier(), tg.tag_region())
+    hits = _log(spark, folder).select(F.substring("requestdate", 1, 10).alias("day"), primary_column(no_id=None).alias("user_key"), F.inline(tags))
+    path = scratch_path(spark, "daily-audiences")
+    au.daily_audiences(hits.filter("user_key is not null and day is not null")).write.parquet(path)
+    return au.audience_overlap(spark.read.parquet(path), first_day, last_day)
+
+
 # --- identity -------------------------------------------------------------
 
 def identity_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,6 +585,37 @@ def person_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return fn.funnel(rows.join(m, "user_key"), "person_id")
 
 
+def _timed_person_rows(spark: SparkSession, folder: str) -> DataFrame:
+    log = _log(spark, folder)
+    return vs.timed_person_rows(log, idn.resolve_identities(log, DEFAULT_DENY_LIST), DEFAULT_DENY_LIST)
+
+
+def person_visits(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Each person's visits, which end after half an hour of silence."""
+    return vs.person_visits(_timed_person_rows(spark, folder), gap_minutes)
+
+
+def person_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the persons first seen on a day come back how many days later."""
+    return vs.person_retention(_timed_person_rows(spark, folder))
+
+
+def person_as_of_day(spark: SparkSession, folder: str, deny=tuple(DEFAULT_DENY_LIST)) -> DataFrame:
+    """Each log row's first id and the person it was known as on the row's day."""
+    rows = _log(spark, folder).withColumn("day", request_day()).filter("day is not null")
+    return idn.person_as_of_day(rows, stage(idn.identity_history(rows, deny), "identity-history"), deny)
+
+
+def erase_person_job(spark: SparkSession, folder: str, requested: DataFrame | None = None, deny=tuple(DEFAULT_DENY_LIST)) -> DataFrame:
+    """The profiles left after erasing the persons behind ``requested`` ids (default: all ids ending in 00)."""
+    log, store = _log(spark, folder), table(spark, folder, "profile_store")
+    if requested is None:
+        known = log.select(F.explode(all_ids_column()).alias("device_id")).unionByName(store.select(F.col("user_key").alias("device_id")))
+        requested = known.filter(F.col("device_id").endswith("00"))
+    erased = idn.erased_ids(requested, idn.resolve_identities(log, deny), deny)
+    return jobs.erase_persons(spark, log, store, erased, scratch_path(spark, "erasure"), deny)[1]
+
+
 def suspect_shared_ids(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
     """Ids seen with at least ``threshold`` other ids: deny-list candidates."""
     return idn.suspect_shared_ids(_log(spark, folder), threshold)
@@ -589,6 +693,14 @@ def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return st.current_totals(spark, out, ["user_key", "tag"])
 
 
+def stream_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click with the impression of the day before it that led to it, over the log read as a stream."""
+    from adlens.streaming import attribution as sa, jobs as st
+    base = scratch_path(spark, "stream-clicks")
+    sa.run_click_attribution(st.read_log_stream(spark, folder, "ad_log.parquet"), base, f"{base}/checkpoint")
+    return sa.attributed_clicks(spark, base)
+
+
 # --- model ------------------------------------------------------------------
 
 def click_rate_model(spark: SparkSession, folder: str) -> DataFrame:

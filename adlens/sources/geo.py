@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from adlens.functions.text import parse_double
+
 _AREAS_PATH = "$.regeocode.addressComponent.businessAreas"
 
 
@@ -44,6 +46,15 @@ def reply_areas(body: Column, compat: bool = False) -> Column:
     return F.when(is_object & ~failed & items.isNotNull(), names).otherwise(empty)
 
 
+def reply_places(body: Column) -> Column:
+    """(name, lon, lat) of each named area of one reply whose location is two numbers."""
+    areas = F.try_variant_get(F.try_parse_json(body), _AREAS_PATH, "array<variant>")
+    place = lambda x: F.struct(F.try_variant_get(x, "$.name", "string").alias("name"),
+                               F.split(F.try_variant_get(x, "$.location", "string"), ",").alias("at"))
+    named = F.filter(F.transform(areas, place), lambda x: F.array_contains(reply_areas(body), x["name"]) & (F.size(x["at"]) == 2))
+    return F.transform(named, lambda x: F.struct(x["name"].alias("name"), parse_double(x["at"][0], None).alias("lon"), parse_double(x["at"][1], None).alias("lat")))
+
+
 def parse_geo_responses(replies: DataFrame, compat: bool = False) -> DataFrame:
     """One row per reply: geohash, fetched_at and its list of area names."""
     return replies.select("geohash", "fetched_at", reply_areas(F.col("body"), compat).alias("areas"))
