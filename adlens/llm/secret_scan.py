@@ -19,9 +19,11 @@ WINDOW = 20
 # Bits per character that a window must reach, by character class: 99% of random
 # strings of 20 hex digits, base32, lower-case letters with digits, or base62 do.
 HEX_BITS, UPPER_BITS, LOWER_BITS, MIXED_BITS = 2.9, 3.34, 3.4, 3.64
-# Placeholders, UUIDs and path-like or hyphenated words.
+# Placeholders and UUIDs.
 ALLOWED = (r"(?i)example|sample|placeholder|dummy|changeme|x{6}|0123456789|abcdefgh"
-           r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]*([-_/][a-z0-9]{0,12})+$")
+           r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
+# Words joined by one of -_/, each of at most 12 characters after the first.
+JOINED_WORDS, LONG_WORD = r"(?i)^[a-z]*[-_/][a-z0-9_/-]*$", r"(?i)[-_/][a-z0-9]{13}"
 
 
 def matches(text: Column, pattern: str, group: int, at_least: int) -> Column:
@@ -47,18 +49,22 @@ def _weight(n: Column) -> Column:
 
 def peak_entropy(s: Column) -> Column:
     """Highest Shannon entropy, in bits per character, of the windows of an ASCII string."""
-    def slide(z: Column, i: Column) -> Column:
-        new = F.ascii(F.substring(s, i, F.lit(1)))
-        old = F.when(i > WINDOW, F.ascii(F.substring(s, i - WINDOW, F.lit(1)))).otherwise(-1)
-        gone = F.when(old >= 0, F.get(z["n"], old)).otherwise(0)
-        left = z["sum"] - _weight(gone) + _weight(gone - 1)
-        had = F.get(z["n"], new) - F.when(old == new, 1).otherwise(0)
-        total = left - _weight(had) + _weight(had + 1)
-        counts = F.transform(z["n"], lambda c, k: c + F.when(k == new, 1).otherwise(0) - F.when(k == old, 1).otherwise(0))
-        best = F.when(i >= WINDOW, F.greatest(z["best"], F.log2(F.lit(float(WINDOW))) - total / WINDOW)).otherwise(z["best"])
-        return F.struct(counts.alias("n"), total.alias("sum"), best.alias("best"))
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("n"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(s)), start, slide, lambda z: z["best"])
+    def walk(codes: Column) -> Column:
+        def times(code: Column, first: Column, last: Column) -> Column:
+            start = F.greatest(first, F.lit(1))
+            return F.size(F.filter(F.slice(codes, start, last - start + 1), lambda c: c == code))
+
+        def slide(z: Column, i: Column) -> Column:
+            old, new = F.get(codes, i - WINDOW - 1), F.get(codes, i - 1)
+            gone = F.when(i > WINDOW, times(old, i - WINDOW, i - 1)).otherwise(0)
+            had = times(new, i - WINDOW + 1, i - 1)
+            total = z["sum"] - _weight(gone) + _weight(gone - 1) - _weight(had) + _weight(had + 1)
+            best = F.when(i >= WINDOW, F.greatest(z["best"], F.log2(F.lit(float(WINDOW))) - total / WINDOW)).otherwise(z["best"])
+            return F.struct(total.alias("sum"), best.alias("best"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(codes)), F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")), slide, lambda z: z["best"])
+    # The string becomes an array of codes once, as the only element of another array.
+    codes = F.transform(F.array_remove(F.split(s, ""), ""), lambda c: F.ascii(c))
+    return F.get(F.transform(F.array(codes), walk), 0)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def unknown(x: Column) -> Column:
         s = F.substring("text", x["s"] + 1, x["e"] - x["s"])
         free = ~F.exists(F.concat("assign", "access", "hex"), lambda b: (b["s"] < x["e"]) & (x["s"] < b["e"]))
-        mixed = s.rlike("[0-9]") & s.rlike("[A-Za-z]") & ~s.rlike(ALLOWED)
+        mixed = s.rlike("[0-9]") & s.rlike("[A-Za-z]") & ~s.rlike(ALLOWED) & (~s.rlike(JOINED_WORDS) | s.rlike(LONG_WORD))
         bits = (F.when(s.rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(~s.rlike("[a-z]"), UPPER_BITS)
                 .when(~s.rlike("[A-Z]"), LOWER_BITS).otherwise(MIXED_BITS))
         return F.when(free & mixed, peak_entropy(s) >= bits).otherwise(False)

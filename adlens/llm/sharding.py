@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adlens.session import stage
 
@@ -47,23 +47,25 @@ def settle(counts: dict[int, int], shards: int, nodes: int = 64) -> list[tuple[i
     return places
 
 
-def assign_shards(rows: DataFrame, key: str = "ring", shards: int = 40) -> DataFrame:
+def assign_shards(rows: DataFrame, key: Column | str, shards: int = 40) -> DataFrame:
     """Add ``shard`` and ``slot``, gapless from 0 within its shard, to every row.
 
     ``key`` is a 64-bit hash; rows with equal keys share a shard unless it
     fills up.  Needs ``doc_id`` for the order within a cell.  Ties and repeated
-    rows get slots of their own; an empty table stays empty.
+    rows get slots of their own; an empty table stays empty.  Older columns
+    called ``shard`` or ``slot`` are replaced, all others stay.
     """
-    turn = F.xxhash64("doc_id", key)
-    keyed = rows.withColumns({"_cell": F.shiftrightunsigned(key, 64 - CELL_BITS), "_turn": turn,
-                              "_part": F.shiftrightunsigned(turn, 56)})
-    parts = stage(keyed.groupBy("_cell", "_part").agg(F.count("*").alias("n")), "shard-counts")
-    counts = {r[0]: r[1] for r in parts.groupBy("_cell").agg(F.sum("n")).collect()}  # at most 2^CELL_BITS rows
-    places = rows.sparkSession.createDataFrame(settle(counts, shards), "_cell long, _first long, _end long, shard int, _slot long")
-    earlier = Window.partitionBy("_cell").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = stage(parts.select("_cell", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before")), "shard-offsets")
-    rank = F.row_number().over(Window.partitionBy("_cell", "_part").orderBy("_turn")) - 1
-    ranked = keyed.withColumn("_rank", rank).join(before, ["_cell", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+    ring = F.col(key) if isinstance(key, str) else key
+    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]).alias("row"), ring.alias("ring"), "doc_id")
+    turn = F.xxhash64("doc_id", "ring")
+    keyed = packed.withColumns({"cell": F.shiftrightunsigned("ring", 64 - CELL_BITS), "turn": turn, "part": F.shiftrightunsigned(turn, 56)})
+    parts = stage(keyed.groupBy("cell", "part").agg(F.count("*").alias("n")), "shard-counts")
+    counts = {r[0]: r[1] for r in parts.groupBy("cell").agg(F.sum("n")).collect()}  # at most 2^CELL_BITS rows
+    places = rows.sparkSession.createDataFrame(settle(counts, shards), "cell long, first long, end long, shard int, slot long")
+    earlier = Window.partitionBy("cell").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = stage(parts.select("cell", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "shard-offsets")
+    rank = F.row_number().over(Window.partitionBy("cell", "part").orderBy("turn")) - 1
+    ranked = keyed.withColumn("rank", rank).join(before, ["cell", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
     # A cell has few places, and all of them together are fewer than cells and shards.
-    placed = ranked.join(F.broadcast(places), "_cell").filter("_rank >= _first and _rank < _end")
-    return placed.select(*rows.columns, "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"))
+    placed = ranked.join(F.broadcast(places), "cell").filter("rank >= first and rank < end")
+    return placed.select("row.*", "shard", (F.col("slot") + F.col("rank") - F.col("first")).alias("slot"))
