@@ -1,11 +1,11 @@
 """Remove passages that an earlier document already has, by bucket-pointer refinement.
 
-Suffixes fall into buckets by their first 16 bytes.  A bucket is refined by the
-bucket of the suffix 16 bytes on, and that by the refined bucket 18 bytes on:
+Suffixes fall into buckets by their first 24 bytes.  A bucket is refined by the
+bucket of the suffix 24 bytes on, and that by the refined bucket 2 bytes on:
 suffixes of one last bucket share 50 bytes.  Bucket pointers are 64-bit hashes
 of the content, so that tasks agree on them without exchanging suffixes.
 
-The smallest 16-byte bucket within each 50-byte string is its anchor, and equal
+The smallest 24-byte bucket within each 50-byte string is its anchor, and equal
 strings have equal anchors.  Neighbouring strings with one anchor form a run.
 Runs whose anchor occurs in a single document repeat nothing; runs that a
 smaller doc_id has as a whole are repeated as a whole.  Only where an anchor
@@ -25,7 +25,7 @@ from adlens.session import short_lived, stage
 
 
 LENGTH = 50
-Q = 16
+Q = 24
 BATCH = 200_000
 # A span of n strings from byte ``at`` on is the number at * SPAN + n.
 SPAN = 64
@@ -40,11 +40,11 @@ def _refine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def first_buckets(data: bytes) -> np.ndarray:
-    """Bucket of every suffix by its first 16 bytes; none for texts too short to hold a 50-byte string."""
+    """Bucket of every suffix by its first 24 bytes; none for texts too short to hold a 50-byte string."""
     if len(data) < LENGTH:
         return np.empty(0, np.uint64)
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    return _refine(eight[:-8], eight[8:])
+    return _refine(_refine(eight[:-16], eight[8:-8]), eight[16:])
 
 
 def last_buckets(first: np.ndarray) -> np.ndarray:
@@ -148,7 +148,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         several = keep(first.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1").select("anchor"))
         whole = stage(found.join(first.select("run", "first"), "run").filter("doc_id > first").select("doc_id", "span"), "repeat-whole")
         unsure = keep(first.join(several, "anchor").select("run", "first"))
-        single = keep(found.join(unsure, "run").filter("doc_id = first").groupBy("doc_id").agg(F.collect_list("span").alias("wanted")))
+        single = stage(found.join(unsure, "run").filter("doc_id = first").groupBy("doc_id").agg(F.collect_list("span").alias("wanted")), "repeat-single")
+    with short_lived(spark, "repeat-strings") as keep:
         strings = keep(docs.join(single, "doc_id").select("doc_id", "text", "wanted").mapInPandas(
             _per_text(["span", "bucket"], _strings), f"doc_id {kind}, span long, bucket long"))
         start = keep(strings.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
