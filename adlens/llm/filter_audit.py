@@ -16,6 +16,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adlens.llm.common import space_words
+from adlens.session import stage
 
 FILTERS = "ABCDE"
 SYMBOLS = "#$%&*|"
@@ -79,7 +80,7 @@ def audit_filters(docs: DataFrame, labels: DataFrame, filters: str = FILTERS) ->
     without a label are neither good nor toxic.  No documents, no rows.
     """
     spark = docs.sparkSession
-    counts = mask_counts(docs, labels)
+    counts = stage(mask_counts(docs, labels), "failed-filters")
     n, size = F.col("n"), len(filters)
     fails = lambda k: F.col("mask").bitwiseAND(1 << k) != 0
     totals = counts.groupBy("part").agg(
