@@ -23,7 +23,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"  # stands for a space in pieces
 LONGEST = 64  # longer stretches are joined one by one
 NEVER = np.iinfo(np.int32).max
-CACHED = 500_000
+CACHED = 300_000  # stretches kept between groups of texts
+TOGETHER = 1_000_000
 
 
 class TokenCounter:
@@ -141,12 +142,21 @@ class TokenCounter:
         return np.r_[np.where(part[1:] == part[:-1], self._find(symbol[:-1], symbol[1:]), -1), -1]
 
     def count(self, texts: list[str]) -> list[int]:
-        """Tokens of each text."""
+        """Tokens of each text, taking about ``TOGETHER`` characters at a time."""
+        found, group, size = [], [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                found += self._count(group)
+                group, size = [], 0
+        return found + self._count(group)
+
+    def _count(self, texts: list[str]) -> list[int]:
         split = [self.stretch.findall(t) for t in self.model.normalize(texts)]
+        if len(self.seen) > CACHED:
+            self.seen.clear()
         new = list(set(chain.from_iterable(split)).difference(self.seen))
-        if len(self.seen) + len(new) > CACHED:
-            self.seen = {}
-            new = list(set(chain.from_iterable(split)))
         if new:
             self.seen.update(zip(new, self.join(new).tolist()))
         return [sum(map(self.seen.__getitem__, s)) for s in split]
