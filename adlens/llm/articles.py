@@ -23,10 +23,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "header", "menu", "dialog"}
 CONTENT_TAGS = {"article", "main"}
 # Words in class, id and role that name a part of the page outside the article.
+# They count at the end of a name (site-footer) or before a word for a container
+# (footer-links), but not where they only describe something else (form-factor).
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav(?:bar|igation)?|menu|breadcrumbs?|footer|header|masthead|"
     r"side-?bar|aside|notice|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|signup|login|search|form|comments?|replies|reply|disqus|"
-    r"related|recommended|share|social|widget|copyright|contentinfo|complementary)(?:$|[\s_\d-])", re.I)
+    r"related|recommended|share|social|widget|copyright|contentinfo|complementary)"
+    r"(?:[_-]?(?:\d|area|articles?|bar|block|bottom|box|buttons?|container|content|first|icons?|inner|items?|left|links?|list|main|media|message|"
+    r"outer|panel|posts?|primary|right|row|secondary|section|slot|text|thread|top|unit|widget|wrap(?:per)?))*(?:$|\s)", re.I)
 SPACE = re.compile(r"\s+")
 # A tag or comment that the end of the page cuts off.
 UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -64,6 +68,8 @@ class _Blocks(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "style" and "display:none" in (v or "").replace(" ", "") for k, v in attrs)
         named = tag in BOILERPLATE_TAGS or tag not in {"html", "body"} and bool(BOILERPLATE_NAMES.search(names))
+        if tag == "header" and any(x[0] in CONTENT_TAGS for x in self.open[-4:]):
+            named = False  # an article's own header holds its headline
         self.tree.append((tag, self.open[-1][2], named, hidden))
         element = len(self.tree) - 1
         # Paragraphs count as children of the element around them.
