@@ -25,6 +25,24 @@ NOTICES = [
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+            "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+            "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING "
+            "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+            "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+            "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+            "documentation and/or other materials provided with the distribution."),
+    ("apache-2", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
+                 "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+                 "governing permissions and limitations under the License."),
+    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+            "the above copyright notice and this permission notice appear in all copies."),
 ]
 
 
@@ -70,7 +88,8 @@ def find_notices(docs: DataFrame, notices: DataFrame, containment: float = 0.8)
     tokens = split.select("notice", "label", F.ceil(F.size("words") / containment).alias("span"), F.explode(F.array_distinct("words")).alias("word"))
     vocabulary = stage(tokens.select("word").distinct(), "notice-words")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    held = stage(lines.select("doc_id", "line", F.explode(F.array_distinct(letter_words(F.col("text")))).alias("word"))
+    lines = lines.select("doc_id", "line", F.array_distinct(letter_words(F.col("text"))).alias("words"))
+    held = stage(lines.select("doc_id", "line", F.size("words").alias("width"), F.explode("words").alias("word"))
                  .withColumn("word", ascii_lower(F.col("word"))).join(vocabulary, "word"), "license-words")
     common = held.groupBy("word").agg(F.count("*").alias("n"))
     ordered = tokens.join(common, "word", "left").groupBy("notice", "label", "span").agg(
@@ -78,9 +97,9 @@ def find_notices(docs: DataFrame, notices: DataFrame, containment: float = 0.8)
     need = F.ceil(F.size("words") * containment - 1e-9)
     prefixes = stage(ordered.select("notice", "label", "span", "words.word", F.size("words").alias("size"), need.alias("need")), "notice-prefixes")
     first = prefixes.select("notice", "need", "size", F.posexplode("word").alias("at", "word")).filter("size - at >= need")
-    near = held.join(first, "word").select("doc_id", "line", "notice").distinct()
+    near = held.join(first, "word").select("doc_id", "line", "notice", (F.col("width") >= F.col("need")).alias("long_enough")).distinct()
     full = prefixes.select("notice", "label", "size", "need", "span", F.explode("word").alias("word"))
-    whole = (near.join(full, "notice").join(held.distinct(), ["doc_id", "line", "word"])
+    whole = (near.filter("long_enough").join(full, "notice").join(held.distinct(), ["doc_id", "line", "word"])
              .groupBy("doc_id", "line", "notice", "label", "size", "need").agg(F.count("*").alias("n")).filter("n >= need")
              .select("doc_id", "label", (F.col("n") / F.col("size")).alias("score")))
     likely = stage(near.select("doc_id", "notice").distinct().join(full, "notice").join(held.select("doc_id", "word").distinct(), ["doc_id", "word"])
