@@ -25,6 +25,7 @@ from adlens.functions.ids import primary_user_id
 from adlens.functions.text import request_day
 from adlens.operators.funnel import is_click, is_impression
 from adlens.operators.profiles import stored_entries
+from adlens.session import stage
 
 CATEGORICAL = ["app_name", "slot", "network", "carrier", "provincename", "cityname"]
 NUM_FEATURES = 1 << 12
@@ -69,14 +70,18 @@ def feature_rows(enriched_impressions: DataFrame, store: DataFrame) -> DataFrame
 
 
 def train_and_score(features: DataFrame, reg_param: float = 0.01, max_iter: int = 30) -> DataFrame:
-    """Score each bucket by a model fitted on the others: sessionid, clicked, p_click."""
+    """Score each bucket by a model fitted on the others: sessionid, clicked, p_click.
+
+    The assembled vectors are stored once, for all fits and scorings to read.
+    """
     hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="cat_vec", numFeatures=NUM_FEATURES)
     tags = HashingTF(inputCol="profile_tags", outputCol="tag_vec", numFeatures=NUM_FEATURES)
     assemble = VectorAssembler(inputCols=["cat_vec", "tag_vec"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=max_iter, elasticNetParam=0.0)
-    data = features.withColumn("label", F.col("clicked").cast("double"))
-    steps = Pipeline(stages=[hasher, tags, assemble, lr])
-    scored = reduce(DataFrame.unionByName, [steps.fit(data.filter(F.col("bucket") != b)).transform(data.filter(F.col("bucket") == b))
+    rows = features.withColumn("label", F.col("clicked").cast("double"))
+    vectors = Pipeline(stages=[hasher, tags, assemble]).fit(rows).transform(rows)
+    data = stage(vectors.select("sessionid", "clicked", "label", "bucket", "features"), "click-features")
+    scored = reduce(DataFrame.unionByName, [lr.fit(data.filter(F.col("bucket") != b)).transform(data.filter(F.col("bucket") == b))
                                             for b in range(HOLDOUT_BUCKETS)])
     return scored.select("sessionid", "clicked", F.get(vector_to_array("probability"), 1).alias("p_click"))

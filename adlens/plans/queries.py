@@ -663,7 +663,7 @@ def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running region counts over the log read as a stream."""
     from adlens.streaming import jobs as st
     out, ckpt = _stream_paths(spark, "stream-region")
-    st.run_updates(st.region_counts_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
+    st.run_updates(st.region_counts_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt, keys=["provincename", "cityname"])
     return st.current_totals(spark, out, ["provincename", "cityname"])
 
 
@@ -671,7 +671,7 @@ def stream_carrier_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Running carrier funnel over the log read as a stream."""
     from adlens.streaming import jobs as st
     out, ckpt = _stream_paths(spark, "stream-carrier")
-    st.run_updates(st.carrier_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
+    st.run_updates(st.carrier_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt, keys=["carrier"])
     return st.with_ratios(st.current_totals(spark, out, ["carrier"]))
 
 
@@ -679,7 +679,7 @@ def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Running hourly funnel over the log read as a stream; late rows update their hour."""
     from adlens.streaming import jobs as st
     out, ckpt = _stream_paths(spark, "stream-hourly")
-    st.run_updates(st.hourly_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt)
+    st.run_updates(st.hourly_funnel_stream(st.read_log_stream(spark, folder, "ad_log.parquet")), out, ckpt, keys=["hour"])
     return st.with_ratios(st.current_totals(spark, out, ["hour"]))
 
 
@@ -689,7 +689,7 @@ def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     cache = _refreshed_cache(spark, folder)
     out, ckpt = _stream_paths(spark, "stream-profiles")
     log = st.read_log_stream(spark, folder, "ad_log.parquet")
-    st.run_updates(st.user_profiles_stream(log, _app_dict(spark, folder), cache), out, ckpt)
+    st.run_updates(st.user_profiles_stream(log, _app_dict(spark, folder), cache), out, ckpt, keys=["user_key", "tag"])
     return st.current_totals(spark, out, ["user_key", "tag"])
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,13 +51,45 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The result is computed once, survives lost executors, and has a known size,
     so Spark can choose the join by it and split a hot key on the other side.
     """
-    return _store(df, scratch_path(df.sparkSession, name))
+    path = scratch_path(df.sparkSession, name)
+    if (paths := _staged.get()) is not None:
+        paths.append(path)
+    return _store(df, path)
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stage_in_turn(df: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply the named steps one after another, each to the stored result of the one before.
+
+    The tables that a step stages go as soon as its result is written, and that
+    result goes once the next one is, so only the last result stays.  After a
+    failure the tables of the failed step stay, with the rows it was given.
+    """
+    result: list[str] = []
+    for name, step in steps:
+        token = _staged.set([])
+        try:
+            df = stage(step(df), name)
+            made = _staged.get()
+        finally:
+            _staged.reset(token)
+        _remove(df.sparkSession, result + made[:-1])
+        result = made[-1:]
+    return df
 
 
 @contextmanager
@@ -70,9 +103,7 @@ def short_lived(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame]
     try:
         yield keep
     finally:
-        for path in paths:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(spark, paths)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,8 +5,9 @@ the running totals in its state store and records progress in the query's
 checkpoint folder, so a restarted query resumes after the last committed
 micro-batch and never counts a file twice.  Updated rows are written by
 ``foreachBatch`` into a folder per batch id, overwritten on replay, so the
-sink is idempotent too.  The current totals are the latest row per key across
-batch folders (:func:`current_totals`).
+sink is idempotent too.  Every few batches the latest row per key is folded into
+a table of totals, so that :func:`current_totals` reads the last of these and the
+batches since, however long the stream has run.
 
 The hourly funnel keys on the hour text of the request time and uses no
 watermark: a late row always updates its own hour, and the state holds one
@@ -45,21 +46,35 @@ def read_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
     return reader.parquet(folder)
 
 
-def _batch_writer(out_path: str):
+def _folded(spark: SparkSession, out_path: str) -> dict[int, str]:
+    """Complete tables of totals by the last batch they hold."""
+    parent = spark._jvm.org.apache.hadoop.fs.Path(f"{out_path}-totals")
+    files = parent.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in files.listStatus(parent)] if files.exists(parent) else []
+    return {int(f.getName()): f.toString() for f in folders if files.exists(f.suffix("/_SUCCESS"))}
+
+
+def _batch_writer(out_path: str, keys: Sequence[str] | None, fold_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_path}/{BATCH_COLUMN}={batch_id}"))
+        number = F.lit(batch_id).cast("long")
+        batch.withColumn(BATCH_COLUMN, number).write.mode("overwrite").parquet(f"{out_path}/{BATCH_COLUMN}={batch_id}")
+        if keys and (batch_id + 1) % fold_every == 0:
+            totals = current_totals(batch.sparkSession, out_path, keys, before=batch_id)
+            totals.withColumn(BATCH_COLUMN, number).write.mode("overwrite").parquet(f"{out_path}-totals/{batch_id}")
     return write
 
 
-def run_updates(aggregated: DataFrame, out_path: str, checkpoint: str, name: str | None = None) -> None:
+def run_updates(aggregated: DataFrame, out_path: str, checkpoint: str, name: str | None = None,
+                keys: Sequence[str] | None = None, fold_every: int = 10) -> None:
     """Run a streaming aggregation over all available input, then stop.
 
     Re-running with the same ``checkpoint`` continues where the last run
-    committed.
+    committed.  With the grouping ``keys``, every ``fold_every`` batches the
+    totals so far are stored beside ``out_path``; earlier batch folders are then
+    no longer read and may be deleted.
     """
     writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(_batch_writer(out_path))
+              .foreachBatch(_batch_writer(out_path, keys, fold_every))
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:
@@ -70,9 +85,16 @@ def run_updates(aggregated: DataFrame, out_path: str, checkpoint: str, name: str
         raise query.exception()
 
 
-def current_totals(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest emitted row per key over all batch folders."""
+def current_totals(spark: SparkSession, out_path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The latest emitted row per key: the last stored totals, updated by the batches since.
+
+    ``before`` leaves out totals stored at that batch or later.
+    """
     updates = spark.read.parquet(out_path)
+    folded = {n: path for n, path in _folded(spark, out_path).items() if before is None or n < before}
+    if folded:
+        last = max(folded)
+        updates = updates.filter(F.col(BATCH_COLUMN) > last).unionByName(spark.read.parquet(folded[last]))
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))

@@ -14,7 +14,7 @@ from adlens.llm.mixing import mix_documents
 from adlens.llm.quality import judge_documents
 from adlens.llm.sharding import assign_shards
 from adlens.llm.simhash import near_duplicates
-from adlens.session import stage, table
+from adlens.session import stage, stage_in_turn, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ STAGES = [("quality rules", keep_good), ("near-duplicate removal", drop_near_cop
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``; each stage's result is written before the next reads it."""
-    docs = table(spark, sf_dir, "documents")
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    """All stages over ``documents``; each stage's result is written before the next reads it, and only the last stays."""
+    def apply(step):
+        return lambda docs: step(spark, docs, sf_dir)
+    return stage_in_turn(table(spark, sf_dir, "documents"), [(name.replace(" ", "-"), apply(step)) for name, step in STAGES])
