@@ -4,12 +4,13 @@ Each document, in hash order within its source, gets a virtual finish time: the
 source's words up to and including it, divided by the source's target.  The mix
 is the documents in order of finish time, cut at time 1, where the total budget
 is spent and every source has given its target.  A source whose target exceeds
-its size is queued again, up to ``max_repeats`` times in all.
+its size is queued again behind itself, up to ``max_repeats`` times in all, so
+each repeat has a finish time of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adlens.llm.common import space_words
 from adlens.session import stage
@@ -31,12 +32,14 @@ def source_targets(sources: DataFrame, max_repeats: int = 3) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, max_repeats: int = 3) -> DataFrame:
-    """(doc_id, source, size, source_size, target, finish, taken) for every row.
+    """(doc_id, source, size, source_size, target, finish, taken, turns) for every row.
 
-    ``size`` counts words (null text: 0) and ``taken`` the words the mix takes,
-    repeats counted; the document that crosses its source's target is cut
-    there.  Sources in code-point order, null last, weigh 1, 2, 3, repeating.
-    ``finish`` is null for a source without words.
+    ``turns`` lists the document's places in the mix, each with its ``finish``
+    time and the ``words`` taken; sorted by finish, all of them are the mix.
+    The document that a source is giving when the budget is spent is cut there.
+    ``size`` counts words (null text: 0), ``taken`` adds up the turns, and
+    ``finish`` is the first turn's time, taken or not; null for a source without
+    words.  Sources in code-point order, null last, weigh 1, 2, 3, repeating.
     """
     rows = stage(docs.select("doc_id", "source", F.size(space_words(F.col("text"))).cast("long").alias("size"),
                              F.xxhash64("doc_id").alias("turn")), "mix-sizes")
@@ -54,8 +57,12 @@ def mix_documents(docs: DataFrame, max_repeats: int = 3) -> DataFrame:
     queued = (keyed.withColumn("upto", F.sum("size").over(inside)).join(buckets, ["source", "bucket"])
               .withColumn("upto", F.col("upto") + F.col("before")))
     mixed = queued.join(sources.drop("weight"), "source")
-    budget = F.floor("target")
-    turns = [F.greatest(F.lit(0), F.least(F.col("size"), budget - F.col("source_size") * k - F.col("upto") + F.col("size")))
-             for k in range(max_repeats)]
-    return mixed.select("doc_id", "source.source", "size", "source_size", "target",
-                        F.try_divide("upto", "target").alias("finish"), sum(turns[1:], turns[0]).cast("long").alias("taken"))
+
+    def turn(k: int) -> Column:
+        upto = F.col("source_size") * k + F.col("upto")
+        left = F.floor("target") - upto + F.col("size")  # of the source's target when the document's turn comes
+        return F.struct(F.try_divide(upto, "target").alias("finish"), F.greatest(F.lit(0), F.least("size", left)).cast("long").alias("words"))
+    turns = F.filter(F.array(*map(turn, range(max_repeats))), lambda t: t["words"] > 0)
+    taken = F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["words"])
+    return mixed.withColumn("turns", turns).select("doc_id", "source.source", "size", "source_size", "target",
+                                                   F.try_divide("upto", "target").alias("finish"), taken.alias("taken"), "turns")
