@@ -6,7 +6,9 @@ WITH dict_entries AS (
 app_dict AS (SELECT appid, arg_max(appname, line_no) AS appname FROM dict_entries GROUP BY appid),
 enriched AS (SELECT l.*, CASE WHEN coalesce(regexp_matches(l.appname, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN l.appname ELSE coalesce(d.appname, 'unknow') END AS app_name FROM ad_log l LEFT JOIN app_dict d ON l.appid = d.appid),
 located AS (
-  SELECT *, substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 25) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 20) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 15) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 10) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 5) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 0) & 31) + 1 AS INTEGER), 1) AS geohash FROM (SELECT *, coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) AS lon_, coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) AS lat_ FROM enriched) WHERE (lon_ BETWEEN 73 AND 136 AND lat_ BETWEEN 3 AND 53)
+  SELECT *, array_to_string(list_transform(range(6), lambda i: substr('0123456789bcdefghjkmnpqrstuvwxyz', 1 + CAST((CAST(list_sum(list_transform(range(15), lambda b:
+    (((CAST(floor((lon_ + 180.0) / 360.0 * 32768.0) AS BIGINT) >> b) & 1) << (2 * b + 1))
+    + (((CAST(floor((lat_ + 90.0) / 180.0 * 32768.0) AS BIGINT) >> b) & 1) << (2 * b)))) AS BIGINT) >> (25 - 5 * i)) & 31 AS INTEGER), 1)), '') AS geohash FROM (SELECT *, coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) AS lon_, coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) AS lat_ FROM enriched) WHERE (lon_ BETWEEN 73 AND 136 AND lat_ BETWEEN 3 AND 53)
 ),
 cached AS (SELECT geohash, list_filter(string_split(areas, ','), lambda s: s <> '') AS areas FROM geo_areas),
 parsed AS (SELECT geohash, fetched_at, CASE WHEN coalesce((json_type((CASE WHEN json_valid(body) THEN body END)) = 'OBJECT' AND json_type((CASE WHEN json_valid(body) THEN body END), '$.status') IS NOT NULL AND json_type((CASE WHEN json_valid(body) THEN body END), '$.status') <> 'NULL' AND json_extract_string((CASE WHEN json_valid(body) THEN body END), '$.status') <> '0' AND coalesce(TRY_CAST(json_extract_string((CASE WHEN json_valid(body) THEN body END), '$.status') AS DOUBLE) <> 0, true) AND json_type((CASE WHEN json_valid(body) THEN body END), '$.regeocode.addressComponent.businessAreas') = 'ARRAY'), false) THEN list_transform(list_filter(json_extract((CASE WHEN json_valid(body) THEN body END), '$.regeocode.addressComponent.businessAreas[*]'), lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.name') = 'VARCHAR', false)), lambda x: json_extract_string(x, '$.name')) ELSE CAST([] AS VARCHAR[]) END AS areas FROM geo_responses),
@@ -22,7 +24,9 @@ refreshed AS (
   WHERE b.geohash IN (SELECT geohash FROM located) AND b.geohash NOT IN (SELECT geohash FROM cached)
 ),
 rows_geo AS (
-  SELECT e.*, CASE WHEN (coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) BETWEEN 73 AND 136 AND coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) BETWEEN 3 AND 53) THEN substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 25) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 20) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 15) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 10) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 5) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 0) & 31) + 1 AS INTEGER), 1) END AS cell FROM enriched e
+  SELECT e.*, CASE WHEN (coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) BETWEEN 73 AND 136 AND coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) BETWEEN 3 AND 53) THEN array_to_string(list_transform(range(6), lambda i: substr('0123456789bcdefghjkmnpqrstuvwxyz', 1 + CAST((CAST(list_sum(list_transform(range(15), lambda b:
+    (((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 180.0) / 360.0 * 32768.0) AS BIGINT) >> b) & 1) << (2 * b + 1))
+    + (((CAST(floor((coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) + 90.0) / 180.0 * 32768.0) AS BIGINT) >> b) & 1) << (2 * b)))) AS BIGINT) >> (25 - 5 * i)) & 31 AS INTEGER), 1)), '') END AS cell FROM enriched e
 ),
 tagged AS (
   SELECT g.sessionid, g.provincename, coalesce(coalesce(CASE WHEN coalesce(regexp_matches(imei, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'IM' || imei END, CASE WHEN coalesce(regexp_matches(mac, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'MC' || mac END, CASE WHEN coalesce(regexp_matches(idfa, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'ID' || idfa END, CASE WHEN coalesce(regexp_matches(openudid, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'OD' || openudid END, CASE WHEN coalesce(regexp_matches(androidid, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'AN' || androidid END, CASE WHEN coalesce(regexp_matches(imeimd5, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'IM' || imeimd5 END, CASE WHEN coalesce(regexp_matches(macmd5, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'MC' || macmd5 END, CASE WHEN coalesce(regexp_matches(idfamd5, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'ID' || idfamd5 END, CASE WHEN coalesce(regexp_matches(openudidmd5, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'OD' || openudidmd5 END, CASE WHEN coalesce(regexp_matches(androididmd5, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'AN' || androididmd5 END, CASE WHEN coalesce(regexp_matches(imeisha1, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'IM' || imeisha1 END, CASE WHEN coalesce(regexp_matches(macsha1, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'MC' || macsha1 END, CASE WHEN coalesce(regexp_matches(idfasha1, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'ID' || idfasha1 END, CASE WHEN coalesce(regexp_matches(openudidsha1, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'OD' || openudidsha1 END, CASE WHEN coalesce(regexp_matches(androididsha1, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]'), false) THEN 'AN' || androididsha1 END), '其他') AS user_key,

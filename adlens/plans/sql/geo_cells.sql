@@ -1,2 +1,4 @@
 WITH p AS (SELECT sessionid, coalesce(CASE WHEN regexp_matches(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(long, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) AS lon, coalesce(CASE WHEN regexp_matches(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(lat, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END, 0.0) AS lat FROM ad_log)
-SELECT sessionid, lon, lat, substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 25) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 20) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 15) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 10) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 5) & 31) + 1 AS INTEGER), 1) || substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((((((((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28)) << 1) | (((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 0) & 1) << 0) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 1) & 1) << 2) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 2) & 1) << 4) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 3) & 1) << 6) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 4) & 1) << 8) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 5) & 1) << 10) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 6) & 1) << 12) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 7) & 1) << 14) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 8) & 1) << 16) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 9) & 1) << 18) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 10) & 1) << 20) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 11) & 1) << 22) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 12) & 1) << 24) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 13) & 1) << 26) | ((((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT)) >> 14) & 1) << 28))) >> 0) & 31) + 1 AS INTEGER), 1) AS geohash FROM p WHERE (lon BETWEEN 73 AND 136 AND lat BETWEEN 3 AND 53)
+SELECT sessionid, lon, lat, array_to_string(list_transform(range(6), lambda i: substr('0123456789bcdefghjkmnpqrstuvwxyz', 1 + CAST((CAST(list_sum(list_transform(range(15), lambda b:
+    (((CAST(floor((lon + 180.0) / 360.0 * 32768.0) AS BIGINT) >> b) & 1) << (2 * b + 1))
+    + (((CAST(floor((lat + 90.0) / 180.0 * 32768.0) AS BIGINT) >> b) & 1) << (2 * b)))) AS BIGINT) >> (25 - 5 * i)) & 31 AS INTEGER), 1)), '') AS geohash FROM p WHERE (lon BETWEEN 73 AND 136 AND lat BETWEEN 3 AND 53)
