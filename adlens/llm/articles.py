@@ -1,9 +1,9 @@
 """Extract the main text of web pages by minimum-cut labelling.
 
-A page is a row of text blocks.  A small linear classifier prices each label of
-a block; the prices become capacities to the two terminals.  Neighbouring
-blocks, and blocks with the same parent element, are tied by edges that cost
-something to cut.  The minimum cut then labels all blocks at once as content or
+A page is a row of text blocks.  A logistic classifier, fitted on pages whose
+article is known, prices each label of a block; the prices become capacities to
+the two terminals.  Neighbouring blocks, and blocks with the same parent element,
+are tied by edges that cost something to cut.  The minimum cut then labels all blocks at once as content or
 boilerplate, so that a short line inside an article follows its neighbours.
 """
 
@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from collections.abc import Sequence
 from html.parser import HTMLParser
+from operator import mul
 
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 
 DROPPED = {"script", "style", "title", "noscript", "template", "svg", "iframe", "select", "textarea", "button", "option", "object"}
@@ -31,6 +35,14 @@ BOILERPLATE_NAMES = re.compile(
     r"related|recommended|share|social|widget|copyright|contentinfo|complementary)"
     r"(?:[_-]?(?:\d|area|articles?|bar|block|bottom|box|buttons?|container|content|first|icons?|inner|items?|left|links?|list|main|media|message|"
     r"outer|panel|posts?|primary|right|row|secondary|section|slot|text|thread|top|unit|widget|wrap(?:per)?))*(?:$|\s)", re.I)
+SENTENCE_ENDS = ".!?:;\u2026\u3002\uff01\uff1f\"'\u201d\u00bb)"
+FEATURES = ["length", "share of links", "length of links", "ends a sentence", "in a content element", "outside the page's content elements",
+            "paragraph marked as boilerplate", "inside an element marked as boilerplate"]
+# Log-odds that a block is content: a constant, then one weight for each feature, as ``fit_weights`` finds them.
+WEIGHTS = (3.37, -0.12, -3.58, -1.88, 0.42, 2.2, -3.07, 0.85, -8.68)
+# What it costs to part two blocks that belong together.
+TIE = 1.0
+PARAGRAPHS = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6"}
 SPACE = re.compile(r"\s+")
 # A tag or comment that the end of the page cuts off.
 UNFINISHED = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -131,10 +143,26 @@ def surroundings(tree: list[tuple[str, int, bool, bool]], blocks: list[tuple[str
     return bad, good
 
 
-def prices(text: str, bad: int, good: int, linked: int) -> tuple[float, float]:
-    """What it costs to call a block boilerplate, and to call it content."""
-    score = 0.5 + min(len(text), 200) / 100 + 6.0 * (good > 0) - 3.0 * linked / len(text) - 20.0 * (bad > 0)
-    return max(score, 0.0), max(-score, 0.0)
+def page_blocks(html: str | None) -> tuple[list[str], list[list[float]], list[tuple[int, int]]]:
+    """A page's text blocks, their ``FEATURES``, and the pairs of blocks that belong together."""
+    parser = _Blocks()
+    parser.feed(UNFINISHED.sub("", html or ""))
+    parser.close()
+    parser.flush()
+    bad, good = surroundings(parser.tree, parser.blocks)
+    somewhere = any(good[element] for _, _, element, _ in parser.blocks)
+    features, ties, last, marked = [], [], {}, False
+    for i, (text, parent, element, linked) in enumerate(parser.blocks):
+        tag, around = parser.tree[element][:2]
+        before, marked = marked, bad[around if tag in PARAGRAPHS else element] > 0
+        features.append([min(len(text), 200) / 100, linked / len(text), min(linked, 200) / 100, float(text[-1] in SENTENCE_ENDS), float(good[element] > 0),
+                         float(somewhere and not good[element]), float(bad[element] > 0 and not marked), float(marked)])
+        if i and before == marked:
+            ties.append((i - 1, i))
+        if parent in last:
+            ties.append((last[parent], i))
+        last[parent] = i
+    return [x[0] for x in parser.blocks], features, ties
 
 
 def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -183,30 +211,34 @@ def minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int, i
                 tried[a] += 1
 
 
-def article_text(html: str | None) -> str:
+def article_text(html: str | None, weights: Sequence[float] = WEIGHTS, tie: float = TIE) -> str:
     """The page's article, its blocks joined by blank lines."""
-    parser = _Blocks()
-    parser.feed(UNFINISHED.sub("", html or ""))
-    parser.close()
-    parser.flush()
-    bad, good = surroundings(parser.tree, parser.blocks)
-    blocks = [(text, parent, bad[element], good[element], linked) for text, parent, element, linked in parser.blocks]
-    cost = [prices(text, bad, good, linked) for text, _, bad, good, linked in blocks]
-    source, sink = [a for a, _ in cost], [b for _, b in cost]
-    edges, last = [], {}
-    for i, (_, parent, bad, _, _) in enumerate(blocks):
-        if i and (blocks[i - 1][2] > 0) == (bad > 0):
-            edges.append((i - 1, i, 1.0))
-        if parent in last:
-            edges.append((last[parent], i, 1.0))
-        last[parent] = i
-    content = minimum_cut(source, sink, edges)
-    return "\n\n".join(b[0] for b, keep in zip(blocks, content) if keep)
+    texts, features, ties = page_blocks(html)
+    scores = [weights[0] + sum(map(mul, weights[1:], x)) for x in features]
+    content = minimum_cut([max(s, 0.0) for s in scores], [max(-s, 0.0) for s in scores], [(a, b, tie) for a, b in ties])
+    return "\n\n".join(text for text, keep in zip(texts, content) if keep)
 
 
-def extract_articles(pages: DataFrame) -> DataFrame:
+def extract_articles(pages: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """(page_id, url, text) for every page; the text is empty for null, empty or article-less html."""
     @F.pandas_udf("string")
     def extract(html: pd.Series) -> pd.Series:
-        return html.map(article_text)
+        return html.map(lambda page: article_text(page, weights))
     return pages.select("page_id", "url", extract("html").alias("text"))
+
+
+def fit_weights(pages: DataFrame, penalty: float = 0.0003) -> list[float]:
+    """Weights for ``extract_articles`` from pages (html, article) whose article is known, its blocks joined by blank lines.
+
+    Pages without html or article count as pages without text.
+    """
+    @F.pandas_udf("array<struct<x: array<double>, label: double>>")
+    def examples(html: pd.Series, article: pd.Series) -> pd.Series:
+        def label(page: str | None, known: str | None) -> list[dict]:
+            wanted = set((known or "").split("\n\n"))
+            texts, features, _ = page_blocks(page)
+            return [{"x": x, "label": float(text in wanted)} for text, x in zip(texts, features)]
+        return pd.Series([label(*row) for row in zip(html, article)])
+    rows = pages.select(F.explode(examples("html", "article")).alias("r")).select(array_to_vector("r.x").alias("features"), "r.label")
+    model = LogisticRegression(regParam=penalty, standardization=False).fit(rows)
+    return [model.intercept, *model.coefficients.toArray().tolist()]
