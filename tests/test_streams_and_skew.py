@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators.enrich import enrich_app_name
-from adlens.operators.identity import connected_components
+from adlens.operators.identity import _large_star, _small_star, connected_components
 from adlens.plans import queries as Q
 from adlens.schema import LOG_COLUMNS
 from adlens.streaming import jobs as st
@@ -44,21 +45,37 @@ def test_late_rows_update_their_hour_in_later_batches(spark, tmp_path):
     assert {"1", "3"} <= set(os.listdir(f"{out}-totals"))
 
 
-def test_a_hot_app_is_split_between_tasks(spark):
+@pytest.fixture
+def small_tasks(spark):
+    """No broadcasts, and limits so low that a hot key of a small table counts as skewed."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
     before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        app = F.when(F.col("id") % 10 > 0, F.lit("hot")).otherwise(F.concat(F.lit("app"), F.col("id") % 500))
-        log = spark.range(0, 40000, 1, 8).select(app.alias("appid"), F.lit("").alias("appname"), F.sha2(F.col("id").cast("string"), 256).alias("sessionid"))
-        names = log.select("appid").distinct().withColumn("appname", F.upper("appid"))
-        named = enrich_app_name(log, names)
-        assert len(named.filter("app_name = upper(appid)").collect()) == 40000
-        named.collect()
-        assert "skew=true" in named._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def splits_hot_key(df):
+    df.collect()
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hot_app_is_split_between_tasks(spark, small_tasks):
+    app = F.when(F.col("id") % 10 > 0, F.lit("hot")).otherwise(F.concat(F.lit("app"), F.col("id") % 500))
+    log = spark.range(0, 40000, 1, 8).select(app.alias("appid"), F.lit("").alias("appname"), F.sha2(F.col("id").cast("string"), 256).alias("sessionid"))
+    names = log.select("appid").distinct().withColumn("appname", F.upper("appid"))
+    named = enrich_app_name(log, names)
+    assert len(named.filter("app_name = upper(appid)").collect()) == 40000
+    assert splits_hot_key(named)
+
+
+@pytest.mark.parametrize("step, hub", [(_large_star, "lo"), (_small_star, "hi")])
+def test_an_id_linked_to_very_many_is_split_between_tasks(spark, small_tasks, step, hub):
+    other = F.sha2(F.col("id").cast("string"), 256)
+    shared = F.when(F.col("id") % 10 > 0, F.lit("!" if hub == "lo" else "~")).otherwise(F.concat(F.lit("!" if hub == "lo" else "~"), F.col("id")))
+    links = spark.range(0, 40000, 1, 8).select(shared.alias(hub), other.alias("lo" if hub == "hi" else "hi"))
+    assert splits_hot_key(step(links))
