@@ -3,8 +3,9 @@
 A page is a row of text blocks.  A logistic classifier, fitted on pages whose
 article is known, prices each label of a block; the prices become capacities to
 the two terminals.  Neighbouring blocks, and blocks with the same parent element,
-are tied by edges that cost something to cut.  The minimum cut then labels all blocks at once as content or
-boilerplate, so that a short line inside an article follows its neighbours.
+are tied by edges that cost something to cut.  The minimum cut then labels all
+blocks at once as content or boilerplate, so that a short line inside an article
+follows its neighbours.
 """
 
 from __future__ import annotations
