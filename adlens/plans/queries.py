@@ -603,7 +603,7 @@ def person_retention(spark: SparkSession, folder: str) -> DataFrame:
 def person_as_of_day(spark: SparkSession, folder: str, deny=tuple(DEFAULT_DENY_LIST)) -> DataFrame:
     """Each log row's first id and the person it was known as on the row's day."""
     rows = _log(spark, folder).withColumn("day", request_day()).filter("day is not null")
-    return idn.person_as_of_day(rows, stage(idn.identity_history(rows, deny), "identity-history"), deny)
+    return idn.person_as_of_day(rows, idn.identity_history(rows, deny), deny)
 
 
 def erase_person_job(spark: SparkSession, folder: str, requested: DataFrame | None = None, deny=tuple(DEFAULT_DENY_LIST)) -> DataFrame:

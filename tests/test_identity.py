@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from adlens import session
 from adlens.operators import identity
 from adlens.operators.identity import (
-    connected_components, extend_identity_map, identity_edges, resolve_identities, suspect_shared_ids)
+    connected_components, extend_identity_map, identity_edges, identity_history, resolve_identities, suspect_shared_ids)
 from adlens.operators.profiles import person_profiles
 from adlens.plans.jobs import tag_events
 from tests.rows import log_rows
@@ -127,3 +129,23 @@ def test_shared_ids(spark):
     rows = [{"imei": "000", "mac": f"m{i}"} for i in range(5)] + [{"imei": "000"}]
     got = {r.device_id: (r.partners, r.rows) for r in suspect_shared_ids(log_rows(spark, *rows), 3).collect()}
     assert got == {"IM000": (5, 6)}
+
+
+def test_history_follows_each_day_in_as_many_steps_for_any_number_of_days(spark, monkeypatch):
+    steps, store = [], session._store
+    monkeypatch.setattr(session, "_store", lambda df, path: steps.append(path) or store(df, path))
+    day = lambda n: f"2026-03-{n:02}"
+    lone = [{"imei": f"{n}", "requestdate": day(n)} for n in range(1, 13)]
+    identity_history(log_rows(spark, *lone[:2]).withColumn("day", F.col("requestdate")))
+    few = len(steps)
+    assert identity_history(log_rows(spark, *lone).withColumn("day", F.col("requestdate"))).count() == 12
+    assert len(steps) == 2 * few
+
+    rng = random.Random(5)
+    rows = [{"imei": f"{rng.randrange(60):02}", "mac": f"{rng.randrange(60):02}", "requestdate": day(rng.randrange(1, 13))} for _ in range(70)]
+    got = identity_history(log_rows(spark, *rows).withColumn("day", F.col("requestdate"))).collect()
+    for n in range(1, 13):
+        edges = [("IM" + r["imei"], "MC" + r["mac"]) for r in rows if r["requestdate"] <= day(n)]
+        held = [(r.device_id, r.person_id) for r in got if r.from_day <= day(n) and (r.to_day is None or day(n) < r.to_day)]
+        assert sorted(held) == sorted(union_find(edges, {x for e in edges for x in e}).items())
+    assert all(a.person_id != b.person_id for a in got for b in got if a.device_id == b.device_id and a.to_day == b.from_day)
