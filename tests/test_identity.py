@@ -149,3 +149,10 @@ def test_history_follows_each_day_in_as_many_steps_for_any_number_of_days(spark,
         held = [(r.device_id, r.person_id) for r in got if r.from_day <= day(n) and (r.to_day is None or day(n) < r.to_day)]
         assert sorted(held) == sorted(union_find(edges, {x for e in edges for x in e}).items())
     assert all(a.person_id != b.person_id for a in got for b in got if a.device_id == b.device_id and a.to_day == b.from_day)
+
+
+def test_rounds_move_numbers_in_the_order_of_the_ids(spark, monkeypatch):
+    kinds, star = set(), identity._large_star
+    monkeypatch.setattr(identity, "_large_star", lambda e, *keep: kinds.update(t for _, t in e.dtypes) or star(e, *keep))
+    assert run_cc(spark, [("b", "a10"), ("a9", "b"), ("Z", "Z"), ("é", "z")]) == {"b": "a10", "a10": "a10", "a9": "a10", "Z": "Z", "é": "z", "z": "z"}
+    assert kinds == {"bigint"}
