@@ -144,10 +144,11 @@ def builtin_rules(compat: bool = False, business_areas: bool = True) -> list[Col
     return rules + [tag_business_area()] if business_areas else rules
 
 
-def apply_rules(rows: DataFrame, rules: Sequence[Column], keep: Sequence[str] = ("sessionid",)) -> DataFrame:
-    """``keep`` columns, the user key and the concatenated tag lists of ``rules``."""
+def apply_rules(rows: DataFrame, rules: Sequence[Column], keep: Sequence[str] = ("sessionid",),
+                user_key: Column | None = None) -> DataFrame:
+    """``keep`` columns, the user key (by default from the row's ids) and the concatenated tag lists of ``rules``."""
     tags = F.concat(*rules) if len(rules) > 1 else rules[0]
-    return rows.select(*keep, primary_user_id().alias("user_key"), tags.alias("tags"))
+    return rows.select(*keep, (primary_user_id() if user_key is None else user_key).alias("user_key"), tags.alias("tags"))
 
 
 def explode_tags(tagged: DataFrame, keep: Sequence[str] = ("sessionid",)) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from adlens.functions.ids import primary_user_id
 from adlens.operators.enrich import attach_areas, enrich_app_name, with_geo_cell
 from adlens.operators.geo_cache import refresh_and_store
 from adlens.operators.identity import resolve_identities, row_ids
@@ -19,7 +20,6 @@ from adlens.operators.profiles import person_profiles, profile_lists, render_pro
 from adlens.operators.tags import apply_rules, builtin_rules
 from adlens.operators.reports import region_counts
 from adlens.sinks.reports import append_report_table, write_text_lines
-from adlens.schema import ID_COLUMNS
 from adlens.session import stage
 from adlens.sources.log import ingest, scan_ad_log, scan_raw_log, write_ad_log
 from adlens.sources.profile_store import read_profile_store
@@ -56,15 +56,16 @@ def tag_events(log: DataFrame, app_dict: DataFrame, cache: DataFrame,
     and longitude is read from ``lat`` (and latitude from ``long``).
     ``business_areas=False`` omits the area tags.
     """
-    # Carry only the columns the rules read, which keeps every later projection
-    # small to analyse; a caller's rules may read any column, so keep all then.
-    used = [c for c in dict.fromkeys([*keep, *TAG_INPUT_COLUMNS, *[c for c, _ in ID_COLUMNS]]) if c in log.columns]
-    narrow = log if extra_rules else log.select(*used)
+    # Carry only the columns the rules read, and one key in place of the ids, which
+    # keeps later projections and joins small; a caller's rules may read any column, so keep all then.
+    used = [c for c in dict.fromkeys([*keep, *TAG_INPUT_COLUMNS]) if c in log.columns]
+    keyed = log.withColumn("_user_key", primary_user_id())
+    narrow = keyed if extra_rules else keyed.select(*used, "_user_key")
     if compat:
         app_dict = app_dict.filter(F.lit(False))
     rows = with_geo_cell(enrich_app_name(narrow, app_dict), transposed=compat)
     rows = attach_areas(rows, cache)
-    return apply_rules(rows, builtin_rules(compat, business_areas) + list(extra_rules), keep)
+    return apply_rules(rows, builtin_rules(compat, business_areas) + list(extra_rules), keep, F.col("_user_key"))
 
 
 def day_profiles(tagged: DataFrame, day: str) -> DataFrame:

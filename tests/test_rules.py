@@ -146,3 +146,15 @@ def test_compat_person_tags_leave_out_areas(spark):
     without = {r.tag for r in person_profiles(tag_events(df, app_dict, cache, business_areas=False),
                                               resolve_identities(df)).collect()}
     assert "Zone" in with_areas and with_areas - without == {"Zone"}
+
+
+def test_joins_of_tagged_rows_carry_one_key_in_place_of_the_ids(spark, monkeypatch):
+    from adlens.plans import jobs
+    from adlens.schema import ID_COLUMNS
+    carried, enrich = set(), jobs.enrich_app_name
+    monkeypatch.setattr(jobs, "enrich_app_name", lambda rows, names: carried.update(rows.columns) or enrich(rows, names))
+    app_dict = spark.createDataFrame([], "appid string, appname string")
+    cache = spark.createDataFrame([], "geohash string, areas array<string>")
+    tagged = jobs.tag_events(log_rows(spark, {"mac": "b", "idfa": "c"}, {}), app_dict, cache)
+    assert [r.user_key for r in tagged.orderBy("sessionid").collect()] == ["MCb", "其他"]
+    assert carried and not carried & {c for c, _ in ID_COLUMNS}
