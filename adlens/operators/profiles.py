@@ -28,15 +28,14 @@ def user_profiles(tagged: DataFrame) -> DataFrame:
 def person_profiles(tagged: DataFrame, identity_map: DataFrame) -> DataFrame:
     """Total tag weights per person; each member id is also a tag of weight 0.
 
-    Tags are summed per user key first, so the join to the identity map moves
-    one row per (key, tag) rather than one per log row.
+    Rows meet their person with their tags still in one list, so single tags
+    are shuffled only once, to be summed.
     """
-    per_key = tag_weights(tagged.filter(F.col("user_key") != NO_ID_KEY), "user_key")
     m = identity_map.select(F.col("device_id").alias("user_key"), "person_id")
-    per_person = per_key.join(m, "user_key").select("person_id", "tag", "weight")
+    per_person = tagged.filter(F.col("user_key") != NO_ID_KEY).join(m, "user_key").select("person_id", F.inline("tags"))
     members = identity_map.select("person_id", F.col("device_id").alias("tag"), F.lit(0).cast("long").alias("weight"))
     return (per_person.unionByName(members)
-            .groupBy("person_id", "tag").agg(F.sum("weight").alias("weight")))
+            .groupBy("person_id", "tag").agg(F.sum(F.coalesce("weight", F.lit(0))).alias("weight")))
 
 
 def profile_lists(profiles: DataFrame, key: str) -> DataFrame:

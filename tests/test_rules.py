@@ -158,3 +158,14 @@ def test_joins_of_tagged_rows_carry_one_key_in_place_of_the_ids(spark, monkeypat
     tagged = jobs.tag_events(log_rows(spark, {"mac": "b", "idfa": "c"}, {}), app_dict, cache)
     assert [r.user_key for r in tagged.orderBy("sessionid").collect()] == ["MCb", "其他"]
     assert carried and not carried & {c for c, _ in ID_COLUMNS}
+
+
+def test_person_profiles_shuffle_single_tags_once(spark):
+    import re
+    from adlens.operators.profiles import person_profiles
+    tagged = spark.createDataFrame([("IMa", [("x", 1), ("y", 2)]), ("MCb", [("x", 3)])], "user_key string, tags array<struct<tag:string,weight:bigint>>")
+    persons = spark.createDataFrame([("IMa", "IMa"), ("MCb", "IMa")], "device_id string, person_id string")
+    profiles = person_profiles(tagged, persons)
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*tag#", plan)) == 1
+    assert {tuple(r) for r in profiles.collect()} == {("IMa", "x", 4), ("IMa", "y", 2), ("IMa", "IMa", 0), ("IMa", "MCb", 0)}
