@@ -5,7 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from adlens.schema import NO_ID_KEY
 from adlens.session import stage
@@ -38,12 +38,15 @@ def frequent_tag_sets(profiles: DataFrame, share: float = 0.1) -> DataFrame:
     """(tags, users) for each set of two or more tags that at least ``share`` of all users carry together.
 
     Spark's FP-growth counts the sets; it sends a user's frequent tags to the
-    tasks that own them and never lists infrequent sets.  ``share`` is taken as
-    written, so that a set at exactly one tenth counts.
+    tasks that own them and never lists infrequent sets.  Users are counted as their
+    tags are stored.  ``share`` is taken as written, so that a set at exactly one
+    tenth counts.
     """
+    counted = Observation()
     users = stage(profiles.filter((F.col("user_key") != NO_ID_KEY) & F.col("tag").isNotNull())
-                  .groupBy("user_key").agg(F.collect_set("tag").alias("tags")), "tag-baskets")
-    n = users.count()
+                  .groupBy("user_key").agg(F.collect_set("tag").alias("tags"))
+                  .observe(counted, F.count(F.lit(1)).alias("users")), "tag-baskets")
+    n = counted.get["users"]
     least = max(1, -(-Fraction(str(share)) * n // 1))
     found = FPGrowth(itemsCol="tags", minSupport=float((least - Fraction(1, 2)) / max(n, 1))).fit(users).freqItemsets
     return found.filter(F.size("items") > 1).select(F.array_sort("items").alias("tags"), F.col("freq").alias("users"))

@@ -229,6 +229,14 @@ def test_frequent_tag_sets_match_full_counting(spark):
         assert {tuple(r.tags): r.users for r in au.frequent_tag_sets(rows, share).collect()} == want, share
 
 
+def test_frequent_tag_sets_count_users_without_reading_them_again(spark, monkeypatch):
+    rows = profile_rows(spark, {"u": {"a": 1, "b": 1}, "v": {"a": 1, "b": 1, "c": 1}, NO_ID_KEY: {"a": 1, "b": 1}})
+    monkeypatch.delattr(type(rows), "count")
+    assert [tuple(r) for r in au.frequent_tag_sets(rows, 1.0).collect()] == [(["a", "b"], 2)]
+    assert au.frequent_tag_sets(rows.filter(F.col("user_key") == NO_ID_KEY)).collect() == []
+    assert au.frequent_tag_sets(rows.limit(0)).collect() == []
+
+
 def test_audience_overlap_is_close(spark, mid_dir):
     hits = table(spark, mid_dir, "ad_log").select(
         F.substring("requestdate", 1, 10).alias("day"), F.get(all_user_ids(), 0).alias("key"), "provincename", "networkmannername").collect()
